@@ -10,8 +10,8 @@ single core. ``rank_within_groups`` instead
 3. adds, per slice, the number of rows of the same group in earlier
    partitions (a small per-partition count table).
 
-The range-partitioned rows are checkpointed once, so ``spark.checkpoint.dir``
-(or the context's checkpoint folder) must be set.
+The range-partitioned rows are checkpointed once, in the shared checkpoint
+folder (``spark.checkpoint.dir``).
 
 The result equals SQL ``rank()``: 1 + the number of rows of the group with a
 strictly greater value; ties share a rank.
@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractwise.session import ensure_checkpoint_dir
+
 
 def rank_within_groups(
     df: DataFrame,
@@ -38,6 +40,7 @@ def rank_within_groups(
     (NULL forms its own group).
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gcols = list(groups)
     valued = df.where(F.col(value).isNotNull())

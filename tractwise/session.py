@@ -41,20 +41,28 @@ def local_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Jobs
-    that write intermediate tables put them below this folder, never in a
+    Read from ``spark.checkpoint.dir``, else the context's checkpoint folder,
+    else the SQL warehouse folder (where managed tables live). Jobs that write
+    intermediate or published tables put them below this folder, never in a
     machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure the shared checkpoint folder of the cluster"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``Dataset.checkpoint()`` usable: keep the context's folder when set,
+    otherwise point it below the shared root."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    target = f"{checkpoint_root(spark)}/tractwise/checkpoints"
+    spark.sparkContext.setCheckpointDir(target)
+    return target
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/tractwise/{purpose}/{uuid.uuid4().hex}"
