@@ -74,8 +74,9 @@ def level_from_name(name: ColumnLike) -> Column:
 
 
 def year_end(year: ColumnLike) -> Column:
-    """December 31 of an integer (or integer text) year."""
-    return F.make_date(_col(year).cast("int"), F.lit(12), F.lit(31))
+    """December 31 of an integer (or integer text) year; NULL when the text is
+    not a year."""
+    return F.make_date(_col(year).try_cast("int"), F.lit(12), F.lit(31))
 
 
 def vintage_from_stem_chars(name: ColumnLike, start: int = 7, length: int = 4) -> Column:
