@@ -36,16 +36,15 @@ def with_table_id(cells: DataFrame) -> DataFrame:
 
 
 def _needed_filter(needed: Mapping[str, Sequence[int]]) -> Column:
-    """Row predicate for the requested (table, line) cells.
+    """Row predicate for the requested cells: needed tables and needed lines.
 
-    ``line IN (...)`` reaches the Parquet scan as a pushed filter; the
-    table/line pair test is a hash-set lookup per row.
+    ``line IN (...)`` reaches the Parquet scan as a pushed filter. Rows of a
+    needed table on a line that only another table needs pass too; they are
+    harmless (the pivot lists its cells explicitly, and extra lines of a block
+    only confirm its landing time) and cheaper than a per-row pair test.
     """
     lines = sorted({ln for ls in needed.values() for ln in ls})
-    pairs = sorted(f"{t}:{ln}" for t, ls in needed.items() for ln in ls)
-    tables = sorted(needed)
-    pair_key = F.concat(F.col("table_id"), F.lit(":"), F.col("line").cast("string"))
-    return F.col("line").isin(*lines) & F.col("table_id").isin(*tables) & pair_key.isin(*pairs)
+    return F.col("line").isin(*lines) & F.col("table_id").isin(*sorted(needed))
 
 
 def latest_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]] | None = None) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Bulk compilation emits SQL text in staged projections:
 
-1. operands: each measure's numerator and denominator (a bare cell or a
-   NULL-safe sum), or its cleaned/raw value;
-2. guarded ratios over the operands;
-3. clamped rates;
-4. scores over measure columns.
+1. summands: each cell that takes part in a sum, with missing codes and
+   NULL as 0 (computed once per cell, however many sums use it);
+2. operands: each measure's numerator and denominator (a bare cell or a
+   sum of summands), or its cleaned/raw value;
+3. guarded ratios over the operands;
+4. clamped rates;
+5. scores over measure columns.
 
 Each stage references the previous one by name, so no sum is evaluated twice
 and every generated expression stays small; Catalyst keeps the stages apart
@@ -26,19 +28,29 @@ from tractwise.functions import missing as mv
 from tractwise.functions.missing import q
 
 
-def _operand_sql(table: str, cells_: Sequence[int]) -> str:
-    """One cell is the bare cell; several are the NULL-safe sum."""
+def _summand(table: str, cell: int) -> str:
+    """Name of a cell's NULL-safe summand column (missing codes and NULL as 0)."""
+    return f"_s_{cell_column(table, cell)}"
+
+
+def _operand_sql(table: str, cells_: Sequence[int], staged: bool = False) -> str:
+    """One cell is the bare cell; several are the NULL-safe sum.
+
+    ``staged`` sums precomputed summand columns, keeping generated code small.
+    """
     if len(cells_) == 1:
         return q(cell_column(table, cells_[0]))
+    if staged:
+        return "(" + " + ".join(["0", *[q(_summand(table, c)) for c in cells_]]) + ")"
     return mv.sum_cells_sql([q(cell_column(table, c)) for c in cells_])
 
 
-def _operands(spec: MeasureSpec) -> tuple[str, str]:
+def _operands(spec: MeasureSpec, staged: bool = False) -> tuple[str, str]:
     t = spec.table
     if spec.form == "complement":
         total, part = q(cell_column(t, spec.denominator[0])), q(cell_column(t, spec.numerator[0]))
         return f"({total} - {part})", total
-    return _operand_sql(t, spec.numerator), _operand_sql(t, spec.denominator)
+    return _operand_sql(t, spec.numerator, staged), _operand_sql(t, spec.denominator, staged)
 
 
 def _value_sql(spec: MeasureSpec) -> str:
@@ -64,12 +76,27 @@ def measure_column(spec: MeasureSpec) -> Column:
 def derive_measures(matrix: DataFrame, specs: Sequence[MeasureSpec], key: str = "geo_id") -> DataFrame:
     """``key`` plus one column per measure, in staged projections."""
     k = q(key)
+    # Summands of every cell that takes part in a multi-cell sum, computed once.
+    summed: dict[str, tuple[str, int]] = {}
+    for s in specs:
+        if s.form in ("rate", "ratio"):
+            for cells_ in (s.numerator, s.denominator):
+                if len(cells_) > 1:
+                    for c in cells_:
+                        summed.setdefault(_summand(s.table, c), (s.table, c))
+    summands = [
+        f"CASE WHEN {q(cell_column(t, c))} IN {mv.SENTINELS_SQL} THEN 0D "
+        f"ELSE coalesce({q(cell_column(t, c))}, 0D) END AS {q(name)}"
+        for name, (t, c) in summed.items()
+    ]
+    matrix = matrix.selectExpr("*", *summands)
+
     ops: list[str] = [k]
     for i, s in enumerate(specs):
         if s.form in ("raw", "clean"):
             ops.append(f"CAST({_value_sql(s)} AS DOUBLE) AS `_v{i}`")
         else:
-            n, d = _operands(s)
+            n, d = _operands(s, staged=True)
             ops += [f"CAST({n} AS DOUBLE) AS `_n{i}`", f"CAST({d} AS DOUBLE) AS `_d{i}`"]
     stage = matrix.selectExpr(*ops)
 

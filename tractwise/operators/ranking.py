@@ -43,25 +43,24 @@ def rank_within_groups(
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     gcols = list(groups)
-    valued = df.where(F.col(value).isNotNull())
-    nulls = df.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("long"))
+    v = F.col(value)
 
-    ordered = valued.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in gcols], F.col(value).desc())
+    ordered = df.repartitionByRange(n, *[F.col(g).asc_nulls_first() for g in gcols], v.desc_nulls_last())
     # Pin the partition ids: both branches below must see the same slices, and
     # a recomputed range shuffle may draw different bounds. A reliable
-    # checkpoint (in the shared checkpoint folder) also cuts the lineage.
+    # checkpoint (in the shared checkpoint folder) also cuts the lineage, so
+    # the input is computed once.
     sliced = ordered.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    slice_w = Window.partitionBy("_pid", *gcols).orderBy(F.col(value).desc())
+    slice_w = Window.partitionBy("_pid", *gcols).orderBy(v.desc_nulls_last())
     local = sliced.withColumn("_local", F.rank().over(slice_w))
 
-    counts = sliced.groupBy("_pid", *gcols).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows with a value in each slice; NULL values sort last and never count.
+    counts = sliced.groupBy("_pid", *gcols).agg(F.count(v).alias("_n"))
     before = Window.partitionBy(*gcols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *gcols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
 
     keys = ["_pid", *gcols]
     cond = [local[k].eqNullSafe(offsets[k]) for k in keys]
     joined = local.join(offsets, cond, "inner")
-    ranked = joined.select(
-        *[local[c] for c in df.columns], (F.col("_local") + F.col("_offset")).cast("long").alias(out)
-    )
-    return ranked.unionByName(nulls)
+    rank = F.when(v.isNotNull(), F.col("_local") + F.col("_offset")).cast("long")
+    return joined.select(*[local[c] for c in df.columns], rank.alias(out))
