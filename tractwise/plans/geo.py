@@ -360,11 +360,13 @@ def top_tracts(metro_counties: DataFrame, cells: DataFrame, geographies: DataFra
     scored = profile(
         cells, tracts, [], [scores_by_name()["ma_market_entry_score"]], keep_measures=False,
         spine_columns=("geo_id", "county_key"),
-    ).where(F.col("ma_market_entry_score").isNotNull())
+    )
     cand = pairs.join(scored, "county_key").select("cbsa_code", "geo_id", F.col("ma_market_entry_score").alias("score"))
-    w = Window.partitionBy("cbsa_code").orderBy(F.desc("score"), F.asc("geo_id"))
+    # NULL scores sort last, so the first k ranks hold the best scored tracts;
+    # dropping NULLs after ranking keeps the filter off the score formula.
+    w = Window.partitionBy("cbsa_code").orderBy(F.desc_nulls_last("score"), F.asc("geo_id"))
     ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("cbsa_code", F.col("rank").cast("int"), "geo_id", "score")
+    return ranked.where(F.col("score").isNotNull()).select("cbsa_code", F.col("rank").cast("int"), "geo_id", "score")
 
 
 def top_tracts_per_cbsa(spark: SparkSession, base_dir: str) -> DataFrame:
