@@ -16,14 +16,20 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.text import parse_number
 
+# Code in this module runs inside Python workers. Ship it with the task
+# (pickled by value) so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LONG_SCHEMA = "geo_id string, table_id string, line int, estimate_text string, margin_text string"
 BATCH_ROWS = 50_000
 _CELL = re.compile(r"^(.*)_([EM])(\d+)$", re.IGNORECASE)
