@@ -142,3 +142,17 @@ def test_hierarchy_rows_per_parent(spark, odd):
     out = G.hierarchy_reconciliation(spark, odd)
     geos = spark.read.parquet(f"{odd}/geographies.parquet")
     assert out.count() == geos.where(F.col("sumlevel").isin("040", "050", "140")).count()
+
+
+def test_publish_profile_with_descriptions(spark, sf0001, scratch):
+    from tractwise.plans import profile as P
+
+    df = P.community_profile_job(spark, sf0001)
+    P.publish_profile(df, f"{scratch}/profile", "tw_test_profile")
+    stored = spark.read.parquet(f"{scratch}/profile")
+    assert len(stored.columns) == 136
+    docs = {f.name: f.metadata.get("comment") for f in stored.schema.fields}
+    assert all(docs.values()), [k for k, v in docs.items() if not v]
+    assert "B17001 cell 2" in docs["poverty_rate_all_ages"]
+    described = spark.sql("DESCRIBE TABLE EXTENDED tw_test_profile").collect()
+    assert any("healthcare-market" in (r[1] or "") for r in described)

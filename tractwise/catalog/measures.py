@@ -317,3 +317,29 @@ def required_cells(specs: Sequence[MeasureSpec]) -> dict[str, tuple[int, ...]]:
     for m in specs:
         out.setdefault(m.table, set()).update(m.cells)
     return {t: tuple(sorted(c)) for t, c in out.items()}
+
+
+def _cells_text(table: str, cells_: Sequence[int]) -> str:
+    if len(cells_) == 1:
+        return f"{table} cell {cells_[0]}"
+    return f"the sum of {table} cells {', '.join(str(c) for c in cells_)} (missing codes and blanks as 0)"
+
+
+def describe(spec: MeasureSpec) -> str:
+    """A plain description of what the measure computes, from its spec."""
+    if spec.description:
+        return spec.description
+    t = spec.table
+    if spec.form == "raw":
+        return f"{t} cell {spec.numerator[0]} as published; missing-value codes are kept."
+    if spec.form == "clean":
+        return f"{t} cell {spec.numerator[0]}; missing-value codes become NULL."
+    if spec.form == "complement":
+        return (
+            f"Share (0 to 1): {t} cell {spec.denominator[0]} minus cell {spec.numerator[0]}, "
+            f"over cell {spec.denominator[0]}; NULL when the total is not positive."
+        )
+    body = f"{_cells_text(t, spec.numerator)} over {_cells_text(t, spec.denominator)}"
+    if spec.form == "ratio":
+        return f"Ratio, not clamped: {body}; NULL when the denominator is not positive."
+    return f"Share clamped to 0..1: {body}; NULL when the denominator is not positive."

@@ -244,3 +244,19 @@ def measures_for_scores(specs: Sequence[ScoreSpec]) -> tuple[str, ...]:
     for s in specs:
         names.extend(s.measures)
     return tuple(dict.fromkeys(names))
+
+
+def _term_text(t: Term | str) -> str:
+    if isinstance(t, str):
+        return t
+    if t[0] == "m":
+        return t[1]
+    if t[0] == "inv":
+        return f"(1 - {_term_text(t[1])})"
+    return f"{t[0]}({_term_text(t[1])}, {_term_text(t[2])})"
+
+
+def describe(spec: ScoreSpec) -> str:
+    """The score's purpose and its weighted formula."""
+    formula = " + ".join(f"{w:.2f}*{_term_text(t)}" for w, t in spec.terms)
+    return f"{spec.description}. Weighted score: {formula}; NULL when a term is NULL."

@@ -32,11 +32,14 @@ from tractwise.catalog.measures import (
     required_cells,
     score_input_measures,
 )
+from tractwise.catalog.measures import describe as describe_measure
 from tractwise.catalog.scores import SCORES, ScoreSpec, measures_for_scores, scores_by_name
+from tractwise.catalog.scores import describe as describe_score
 from tractwise.functions.text import run_date
 from tractwise.operators.cells import cell_matrix
 from tractwise.operators.measures import derive_measures, derive_scores
 from tractwise.operators.spine import geography_spine
+from tractwise.sinks.tables import write_snapshot
 from tractwise.sources.tables import read_table
 
 
@@ -217,6 +220,41 @@ def community_profile(
     )
 
 
+PROFILE_DESCRIPTION = (
+    "Five-year survey profile: one row per geography with 110 socioeconomic measures and "
+    "12 weighted healthcare-market scores."
+)
+SPINE_DOCS = {
+    "geo_id": "Geography identifier.",
+    "name": "Geography name.",
+    "stusab": "State postal abbreviation.",
+    "sumlevel": "Summary-level code (kind of geography).",
+    "state": "State FIPS code.",
+    "county": "County FIPS code.",
+    "tract": "Census tract code.",
+    "blkgrp": "Block group code.",
+    "place": "Place FIPS code.",
+    "zcta5": "ZIP Code Tabulation Area.",
+    "sumlevel_desc": "Label of the summary-level code; Unknown when unlisted.",
+    "src_file_date": "Vintage of the release.",
+    "src_file_name": "Name of the release archive.",
+    "load_date": "Date the row was loaded.",
+}
+
+
+def profile_descriptions() -> dict[str, str]:
+    """Column descriptions of the published profile."""
+    docs = dict(SPINE_DOCS)
+    docs.update({m.name: describe_measure(m) for m in MEASURES})
+    docs.update({s.name: describe_score(s) for s in SCORES})
+    return docs
+
+
+def publish_profile(profile_df: DataFrame, path: str, table: str | None = None) -> None:
+    """Write the profile as a snapshot with column and table descriptions."""
+    write_snapshot(profile_df, path, profile_descriptions(), table, PROFILE_DESCRIPTION)
+
+
 def community_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full 136-column profile over the landed tables."""
     cells, geos = _inputs(spark, base_dir)
