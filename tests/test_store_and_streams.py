@@ -11,6 +11,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tractwise.catalog.measures import MEASURES
+from tractwise.catalog.scores import SCORES
 from tractwise.plans import cells as C
 from tractwise.plans import profile as P
 from tractwise.streaming import landing as L
@@ -117,7 +119,13 @@ def test_profile_changes_since_law(spark, sf0001):
     last = cells.agg(F.max("landed_at")).first()[0]
     assert C.profile_changes(cells, geos, last).count() == 0
     first = C.first_landing(cells)
-    changed = C.profile_changes(cells, geos, first)
-    for r in changed.limit(50).collect():
-        assert not (r.value_before is None and r.value_after is None)
-        assert r.value_before != r.value_after
+    changed = sorted(tuple(r) for r in C.profile_changes(cells, geos, first).collect())
+    # Brute force: two separate profiles joined by geography and column.
+    names = [m.name for m in MEASURES] + [s.name for s in SCORES]
+    before = P.profile(cells.where(F.col("landed_at") <= F.lit(first)), geos, MEASURES, SCORES)
+    after = P.profile(cells, geos, MEASURES, SCORES)
+    lb = before.unpivot(["geo_id"], names, "column_name", "value_before")
+    la = after.unpivot(["geo_id"], names, "column_name", "value_after")
+    ref = lb.join(la, ["geo_id", "column_name"]).where(~F.col("value_before").eqNullSafe(F.col("value_after")))
+    assert changed == sorted(tuple(r) for r in ref.select("geo_id", "column_name", "value_before", "value_after").collect())
+    assert changed

@@ -7,7 +7,7 @@ and joins see per-block or per-table rows instead of landed rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,39 +34,42 @@ def _cells(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_correction_blocks(cells: DataFrame) -> DataFrame:
     """Per (geo_id, table_id) landed more than once: landing count, first and
     last landing, and how many lines' estimate text differs between the first
-    and the last block (a line present in only one of them counts)."""
-    # One row per (pair, line, landing); copies of a row collapse map-side.
+    and the last block (a line present in only one of them counts).
+
+    One scan: rows collapse to one per (pair, line, landing) map-side, then a
+    window per pair (bounded by lines x landings) finds its landings, and the
+    remaining aggregations reuse that partitioning.
+    """
     per_landing = (
         with_table_id(cells)
         .groupBy("geo_id", "table_id", "line", "landed_at")
         .agg(F.max("estimate").alias("estimate"))
     )
-    w = ["geo_id", "table_id"]
-    landings = per_landing.groupBy(*w).agg(
-        F.count_distinct("landed_at").alias("n_landings"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
+    pair = Window.partitionBy("geo_id", "table_id")
+    marked = per_landing.select(
+        "*",
+        F.size(F.collect_set("landed_at").over(pair)).alias("n_landings"),
+        F.min("landed_at").over(pair).alias("first_landed"),
+        F.max("landed_at").over(pair).alias("last_landed"),
     ).where(F.col("n_landings") > 1)
-    ends = per_landing.join(landings, w).where(
-        (F.col("landed_at") == F.col("first_landed")) | (F.col("landed_at") == F.col("last_landed"))
-    )
     is_first = F.col("landed_at") == F.col("first_landed")
     is_last = F.col("landed_at") == F.col("last_landed")
-    per_line = ends.groupBy(*w, "line").agg(
+    keys = ["geo_id", "table_id", "n_landings", "first_landed", "last_landed"]
+    per_line = marked.where(is_first | is_last).groupBy(*keys, "line").agg(
         F.max(is_first).alias("in_first"),
         F.max(is_last).alias("in_last"),
         F.max(F.when(is_first, F.col("estimate"))).alias("first_text"),
         F.max(F.when(is_last, F.col("estimate"))).alias("last_text"),
     )
     changed = (F.col("in_first") != F.col("in_last")) | ~F.col("first_text").eqNullSafe(F.col("last_text"))
-    counts = per_line.groupBy(*w).agg(F.sum(F.when(changed, 1).otherwise(0)).cast("long").alias("cells_changed"))
-    return landings.join(counts, w, "left").select(
+    out = per_line.groupBy(*keys).agg(F.sum(F.when(changed, 1).otherwise(0)).alias("cells_changed"))
+    return out.select(
         "geo_id",
         "table_id",
         F.col("n_landings").cast("long"),
         "first_landed",
         "last_landed",
-        F.coalesce("cells_changed", F.lit(0)).cast("long").alias("cells_changed"),
+        F.col("cells_changed").cast("long"),
     )
 
 
