@@ -41,8 +41,8 @@ def test_ingest_and_quarantine(spark, scratch):
     assert got == [(1, 12.0, None), (2, None, 3.0)]
     q = sorted((r.line, r.bad_column) for r in spark.read.parquet(f"{scratch}/q").collect())
     assert q == [(1, "margin"), (2, "estimate")]
-    # A tiny input gets one bucket per table, recorded for later merges.
-    assert C.stored_buckets(spark, f"{scratch}/cur") == 1
+    # An input of unknown size gets the default count, recorded for merges.
+    assert C.stored_buckets(spark, f"{scratch}/cur") == C.DEFAULT_BUCKETS
     C.ingest_cells(cells, f"{scratch}/cur3", buckets=3)
     assert C.stored_buckets(spark, f"{scratch}/cur3") == 3
 
