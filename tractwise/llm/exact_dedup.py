@@ -92,6 +92,14 @@ def exact_groups(docs: DataFrame, digest: Column | None = None, state: str | Non
     return single.unionByName(grouped).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``exact_groups`` does not keep; of rows that
+    repeat id and text, one stays. Rows with a null id stay but for such repeats."""
+    dropped = exact_groups(docs).where("not kept and doc_id is not null").select("doc_id", F.col("digest").alias("__digest")).distinct()
+    keys = ["doc_id", "__digest"]
+    return docs.withColumn("__digest", F.sha2(without_space(F.col("text")), 256)).join(dropped, keys, "left_anti").dropDuplicates(keys).select(docs.columns)
+
+
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which document stays for each document of the table."""
     groups = exact_groups(spark.read.parquet(f"{base_dir}/documents.parquet"))

@@ -14,8 +14,9 @@ class Memo:
     """Runs of numbers per distinct word, made once by ``make`` and kept.
 
     ``make`` takes new words and returns how many numbers each has, and all of
-    them on end. Beyond ``limit`` words everything kept is dropped and made
-    anew when it is next needed, so memory stays bounded and results the same.
+    them on end. Beyond ``limit`` words only those asked for more than once are
+    kept, and beyond half of it none; what is dropped is made anew when it is
+    next needed, so memory stays bounded and results the same.
     """
 
     def __init__(self, make: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
@@ -25,21 +26,34 @@ class Memo:
     def clear(self) -> None:
         self.places: dict[bytes, int] = {}
         self.starts = np.zeros(1, dtype=np.int64)
+        self.asked = np.zeros(0, dtype=np.int32)
         self.values: np.ndarray | None = None
 
+    def shrink(self) -> None:
+        often = np.flatnonzero(self.asked > 1)
+        if self.values is None or len(often) > self.limit // 2:
+            return self.clear()
+        keys = list(self.places)
+        lengths = np.diff(self.starts)[often]
+        self.values = self.values[gather(self.starts[often], lengths)]
+        self.starts = np.append(0, np.cumsum(lengths))
+        self.places = {keys[i]: place for place, i in enumerate(often.tolist())}
+        self.asked = np.ones(len(often), dtype=np.int32)
+
     def __call__(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each word's numbers start, how many it has, and the array that holds them."""
         keys = distinct.to_pylist()
         if len(self.places) + len(keys) > self.limit:
-            self.clear()
+            self.shrink()
         new = [k for k in keys if k not in self.places]
         if new or self.values is None:
             lengths, values = self.make(new)
-            for k in new:
-                self.places[k] = len(self.places)
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64)])
             self.values = values if self.values is None else np.concatenate([self.values, values])
+            self.asked = np.concatenate([self.asked, np.zeros(len(new), dtype=np.int32)])
         at = np.fromiter(map(self.places.__getitem__, keys), dtype=np.int64, count=len(keys))
+        self.asked[at] += 1
         return self.starts[at], self.starts[at + 1] - self.starts[at], self.values
 
 

@@ -172,9 +172,18 @@ def train(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 40, seed
     return net._replace(temperature=float(min(losses, key=losses.get)))
 
 
-def _features(vectors: np.ndarray):
-    looks = dense(*random_vectors(LOOKS, seed=2))
+class QualityModel(NamedTuple):
+    """Word vectors of a corpus and the network that reads their means."""
 
+    vectors: np.ndarray
+    looks: np.ndarray
+    network: Network
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        return self.network.probability(pooled(texts, self.vectors, self.looks))
+
+
+def _features(vectors: np.ndarray, looks: np.ndarray):
     def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             x = pooled(rows["text"], vectors, looks)
@@ -192,22 +201,43 @@ def _scores(net: Network):
     return score
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """Per document: ``doc_id`` and ``score``, the probability that its ``quality`` is 1.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> tuple[QualityModel, DataFrame]:
+    """A model fitted to ``labels`` (``doc_id``, ``quality``), and all documents' features.
 
-    ``labels`` has ``doc_id`` and ``quality``; null labels are ignored. Word
-    vectors come from all documents. The network learns from at most
-    ``max_training_rows`` labelled documents, those with the smallest hashed id.
-    Null and empty texts get the score of a text without words; repeated rows
-    score alike; other columns are ignored.
+    Null labels are ignored. Word vectors come from all documents. The network
+    learns from at most ``max_training_rows`` labelled documents, those with the
+    smallest hashed id.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "quality_features")
-    map_batches(docs.select("doc_id", "text"), _features(word_vectors(docs)), "doc_id long, features binary").write.parquet(path)
+    vectors, looks = word_vectors(docs), dense(*random_vectors(LOOKS, seed=2))
+    map_batches(docs.select("doc_id", "text"), _features(vectors, looks), "doc_id long, features binary").write.parquet(path)
     features = spark.read.parquet(path)
     known = labels.where("quality is not null").select("doc_id", "quality")
     sample = features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "quality").limit(max_training_rows).select("features", "quality").toArrow()
     x = np.frombuffer(b"".join(sample["features"].to_pylist()), dtype=np.float32).reshape(-1, 2 * DIM + 3)
-    return map_batches(features, _scores(train(x.astype(np.float64), sample["quality"].to_numpy().astype(np.float64))), "doc_id long, score double")
+    network = train(x.astype(np.float64), sample["quality"].to_numpy().astype(np.float64))
+    return QualityModel(vectors, looks, network), features
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per document: ``doc_id`` and ``score``, the probability that its ``quality`` is 1.
+
+    Null and empty texts get the score of a text without words; repeated rows
+    score alike; other columns are ignored; an empty table gives no rows.
+    """
+    model, features = fit_quality(docs, labels)
+    return map_batches(features, _scores(model.network), "doc_id long, score double")
+
+
+def keep_quality(docs: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score ``least`` or more."""
+    model, _ = fit_quality(docs, labels)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "text"):
+            yield rows.filter(pa.array(model.score(rows["text"]) >= least))
+
+    return map_batches(docs, keep, docs.schema)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

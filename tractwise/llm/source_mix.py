@@ -82,22 +82,30 @@ def _thresholds(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return _stored(state, "source_thresholds")
 
 
+def _drawn(docs: DataFrame) -> DataFrame:
+    """Adds ``size`` in words and ``draw``, a number fixed by id and text."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - DRAW_BITS)
+    return docs.withColumns({"__size": word_count(F.col("text")), "__draw": draw})
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3) -> DataFrame:
-    """Per document: ``doc_id``, ``size`` in words, its source's ``source_size``
-    and ``target``, and ``copies``, how often the mix takes it.
+    """``docs`` with ``size`` in words, its source's ``source_size`` and ``target``,
+    and ``copies``, how often the mix takes the document.
 
     A null source is a source of its own. Null and empty texts have size 0 and
     go with their draw. Rows equal in id and text draw the same and are taken
-    alike. Other columns are ignored; an empty table gives an empty mix.
+    alike. Columns of ``docs`` with the names of new ones are replaced; an empty
+    table gives an empty mix.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - DRAW_BITS)
-    rows = _stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("draw")), "mix_rows")
-    sources = _thresholds(rows, source_targets(rows, weights, most)).withColumnRenamed("source", "s")
-    copies = F.col("whole") + (F.col("draw") < F.col("threshold")).cast("long")
-    return rows.join(sources, F.col("source").eqNullSafe(F.col("s"))).select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+    drawn = _drawn(docs.drop("size", "source_size", "target", "copies"))
+    rows = _stored(drawn.select("source", F.col("__size").alias("size"), F.col("__draw").alias("draw")), "mix_rows")
+    found = _thresholds(rows, source_targets(rows, weights, most)).select(F.col("source").alias("__source"), "source_size", "target", "whole", "threshold")
+    copies = F.col("whole") + (F.col("__draw") < F.col("threshold")).cast("long")
+    mixed = drawn.join(found, F.col("source").eqNullSafe(F.col("__source")))
+    return mixed.withColumn("copies", copies).withColumnRenamed("__size", "size").drop("__draw", "__source", "whole", "threshold")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words of every document that a 5-2-1 mix of all sources takes."""
-    mix = mix_sources(spark.read.parquet(f"{base_dir}/documents.parquet"))
+    mix = mix_sources(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "source", "text"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))

@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import tractwise
 
@@ -30,14 +31,14 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(context)
 
 
-def map_batches(df: DataFrame, fn: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, fn: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` for functions of this package."""
     ship_package(df.sparkSession)
     return df.mapInArrow(fn, schema)
 
 
-def add_tables(tables: DataFrame, dtype: str, size: int) -> np.ndarray:
-    """The element-wise sum of all arrays in the binary column ``table``.
+def add_tables(tables: DataFrame, dtype: str, size: int, combine: np.ufunc = np.add) -> np.ndarray:
+    """The element-wise sum, or another combination, of all arrays in the binary column ``table``.
 
     Every array has ``size`` numbers, so a task holds one sum, whatever the
     number of rows. Sums are formed in two steps: the last one gets at most
@@ -48,9 +49,9 @@ def add_tables(tables: DataFrame, dtype: str, size: int) -> np.ndarray:
         total = np.zeros(size, dtype=dtype)
         for batch in batches:
             for table in batch["table"]:
-                total += np.frombuffer(table.as_buffer(), dtype=dtype)
+                combine(total, np.frombuffer(table.as_buffer(), dtype=dtype), out=total)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["table"])
 
     for tasks in (ADDERS, 1):
         tables = map_batches(tables.repartition(tasks), add, "table binary")
-    return np.frombuffer(bytes(tables.first()["table"]), dtype=dtype)
+    return np.frombuffer(bytes(tables.collect()[0]["table"]), dtype=dtype)
