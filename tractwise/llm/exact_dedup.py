@@ -13,10 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractwise.llm.row_marks import split_by_marks
 from tractwise.session import scratch_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Many small state stores share a disk: they keep what they need and no room ahead.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -46,13 +51,15 @@ def stream_representatives(spark: SparkSession, digests: str, state: str) -> Dat
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/groups/batch={number}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         run = groups.writeStream.outputMode("update").option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).foreachBatch(write).start()
         run.awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     if run.exception():
         raise run.exception()
     schema = "digest string, first struct<less: bigint, no_id: boolean, doc_id: bigint, file: string>, group_size bigint, batch bigint"
@@ -80,6 +87,7 @@ def exact_groups(docs: DataFrame, digest: Column | None = None, state: str | Non
 
     # Full texts meet only where a digest has come more than once.
     texts = docs.select("doc_id", digest.alias("digest"), bare.alias("bare"), F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"), F.input_file_name().alias("file"))
+    texts, _ = split_by_marks(texts, hits, "digest")
     copies = texts.join(hits.select("digest", F.col("first.doc_id").alias("first_id"), F.col("first.file").alias("first_file")), "digest")
     stands = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("file") == F.col("first_file"))
     firsts = copies.where(stands).groupBy("digest").agg(F.min("bare").alias("first_bare"))
@@ -95,9 +103,12 @@ def exact_groups(docs: DataFrame, digest: Column | None = None, state: str | Non
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``exact_groups`` does not keep; of rows that
     repeat id and text, one stays. Rows with a null id stay but for such repeats."""
-    dropped = exact_groups(docs).where("not kept and doc_id is not null").select("doc_id", F.col("digest").alias("__digest")).distinct()
-    keys = ["doc_id", "__digest"]
-    return docs.withColumn("__digest", F.sha2(without_space(F.col("text")), 256)).join(dropped, keys, "left_anti").dropDuplicates(keys).select(docs.columns)
+    path, keys = scratch_path(docs.sparkSession, "copies"), ["doc_id", "__digest"]
+    exact_groups(docs).where("group_size > 1").select("doc_id", F.col("digest").alias("__digest"), "kept").write.parquet(path)
+    copies = docs.sparkSession.read.parquet(path)
+    some, alone = split_by_marks(docs.withColumn("__digest", F.sha2(without_space(F.col("text")), 256)), copies, "__digest")
+    dropped = copies.where("not kept and doc_id is not null").select(keys).distinct()
+    return some.join(dropped, keys, "left_anti").dropDuplicates(keys).unionByName(alone).select(docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,14 +22,14 @@ class Rule(NamedTuple):
 #: Phrases that always count, wherever their words stand one after another.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-_V = r"(?: version)?(?: v)? ?"
+_V = r"(?: licen[cs]e)?(?: version)?(?: v)? ?"
 #: label: (words that must occur, names)
 LICENSES: dict[str, tuple[str, tuple[str, ...]]] = {
     "0bsd": ("bsd", ("0bsd", "(?:bsd 0 clause|zero clause bsd|free public)")),
     "afl-3": ("academic", ("academic free", "afl 3 0")),
     "agpl-3": ("affero", ("(?:gnu )?affero general public", rf"affero gpl{_V}3(?: 0)?")),
     "apache-1": ("apache", (rf"apache(?: software)?{_V}1(?: [01])?",)),
-    "apache-2": ("apache", (rf"apache(?: software)?{_V}2(?: 0)?", r"apache license v?2(?: 0)?")),
+    "apache-2": ("apache", (rf"apache(?: software)?{_V}2(?: 0)?", "apache 2 0")),
     "artistic-1": ("artistic", (rf"(?:perl )?artistic{_V}1(?: 0)?",)),
     "artistic-2": ("artistic", (rf"(?:perl )?artistic{_V}2(?: 0)?",)),
     "blueoak-1": ("oak", ("blue oak model",)),
@@ -93,7 +93,7 @@ STATEMENTS = (
     ("license", r"license {name}", 3, 0.7),
 )
 #: Names that stand for the license without a statement around them.
-BARE_NAMES = ("cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd", "gpl-2", "gpl-3", "lgpl-2", "lgpl-3", "cc0-1", "0bsd", "unlicense", "wtfpl")
+BARE_NAMES = ("apache-1", "apache-2", "epl-1", "epl-2", "mpl-1", "mpl-2", "cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd", "gpl-2", "gpl-3", "lgpl-2", "lgpl-3", "cc0-1", "0bsd", "unlicense", "wtfpl")
 
 #: Sentences that open a license's text or header.
 BODIES = {

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tractwise.llm.components import connected_components
 from tractwise.llm.occurrence_search import connected
+from tractwise.llm.row_marks import split_by_marks
 from tractwise.llm.shingles import MeetingKeys, shingle_sets
 from tractwise.llm.words import slices
 from tractwise.llm.workers import add_tables, map_batches
@@ -133,8 +134,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the
     smallest id. Rows with a null id stay."""
-    dropped = similar_groups(docs, size, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    path = scratch_path(docs.sparkSession, "similar")
+    similar_groups(docs, size, percent).where("doc_id != component_id").select("doc_id").distinct().write.parquet(path)
+    dropped = docs.sparkSession.read.parquet(path)
+    some, others = split_by_marks(docs, dropped, "doc_id")
+    return some.join(dropped, "doc_id", "left_anti").select(docs.columns).union(others)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
