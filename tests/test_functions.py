@@ -1,7 +1,6 @@
 """Truth tables for the missing-value helpers, text helpers and summary levels.
 
-Both the Column helpers and their SQL-text forms are checked on the same rows,
-with ANSI mode on and off.
+The rules are checked with ANSI mode on and off.
 """
 
 from __future__ import annotations
@@ -19,13 +18,9 @@ S = -666666666.0
 NAN = float("nan")
 
 
-def _eval(spark, rows, schema, column_expr, sql_expr=None):
-    df = spark.createDataFrame(rows, schema)
-    out = [r[0] for r in df.select(column_expr).collect()]
-    if sql_expr is not None:
-        via_sql = [r[0] for r in df.selectExpr(sql_expr).collect()]
-        assert [repr(x) for x in out] == [repr(x) for x in via_sql]
-    return out
+def _eval(spark, rows, schema, expression):
+    column = F.expr(expression) if isinstance(expression, str) else expression
+    return [r[0] for r in spark.createDataFrame(rows, schema).select(column).collect()]
 
 
 @pytest.fixture(params=["true", "false"])
@@ -36,44 +31,29 @@ def ansi(spark, request):
     spark.conf.set("spark.sql.ansi.enabled", old)
 
 
-def test_null_sentinels(spark, ansi):
+def test_cleaned(spark, ansi):
     rows = [(5.0,), (S,), (None,), (-444444444.0,), (-999999999.0,)]
-    got = _eval(spark, rows, "x double", mv.null_sentinels("x"), mv.null_sentinels_sql("x"))
-    assert got == [5.0, None, None, -444444444.0, None]
+    assert _eval(spark, rows, "x double", mv.cleaned("x")) == [5.0, None, None, -444444444.0, None]
 
 
-def test_guarded_ratio(spark, ansi):
+def test_ratio(spark, ansi):
     rows = [(1.0, 4.0), (6.0, 4.0), (-1.0, 4.0), (1.0, 0.0), (1.0, -4.0), (1.0, None), (1.0, S), (S, 4.0), (None, 4.0)]
-    got = _eval(spark, rows, "n double, d double", mv.guarded_ratio("n", "d"), mv.guarded_ratio_sql("n", "d"))
-    assert got == [0.25, 1.5, -0.25, None, None, None, None, None, None]
+    assert _eval(spark, rows, "n double, d double", mv.ratio("n", "d")) == [0.25, 1.5, -0.25, None, None, None, None, None, None]
 
 
-def test_sum_cells(spark, ansi):
-    rows = [(1.0, 2.0, None), (1.0, None, S), (None, S, None), (-1.0, 3.0, 0.0)]
-    got = _eval(spark, rows, "a double, b double, c double", mv.sum_cells(["a", "b", "c"]), mv.sum_cells_sql(["a", "b", "c"]))
-    assert got == [3.0, 1.0, 0.0, 2.0]
-    assert spark.range(1).select(mv.sum_cells([])).first()[0] == 0
+def test_summand(spark, ansi):
+    rows = [(1.0,), (None,), (S,), (-1.0,)]
+    assert _eval(spark, rows, "x double", mv.summand("x")) == [1.0, 0.0, 0.0, -1.0]
 
 
-def test_clamp_rate(spark, ansi):
+def test_clamped(spark, ansi):
     rows = [(-0.25,), (0.25,), (1.5,), (None,), (NAN,)]
-    got = _eval(spark, rows, "x double", mv.clamp_rate("x"), mv.clamp_rate_sql("x"))
-    assert got == [0.0, 0.25, 1.0, None, 1.0]
+    assert _eval(spark, rows, "x double", mv.clamped("x")) == [0.0, 0.25, 1.0, None, 1.0]
 
 
-def test_complement_rate(spark, ansi):
+def test_complement_keeps_codes_in_the_subtraction(spark, ansi):
     rows = [(100.0, 25.0), (100.0, S), (100.0, None), (100.0, 125.0), (S, 25.0)]
-    got = _eval(spark, rows, "t double, p double", mv.complement_rate("t", "p"))
-    assert got == [0.75, 1.0, None, 0.0, None]
-
-
-def test_min_max_mean_inverse(spark):
-    rows = [(None, 0.2), (None, None), (0.25, 0.75)]
-    schema = "a double, b double"
-    assert _eval(spark, rows, schema, mv.rate_min("a", "b")) == [0.2, None, 0.25]
-    assert _eval(spark, rows, schema, mv.rate_max("a", "b")) == [0.2, None, 0.75]
-    assert _eval(spark, rows, schema, mv.rate_mean("a", "b")) == [None, None, 0.5]
-    assert _eval(spark, rows, schema, mv.rate_inverse("b")) == [0.8, None, 0.25]
+    assert _eval(spark, rows, "t double, p double", mv.clamped(f"({mv.ratio('(t - p)', 't')})")) == [0.75, 1.0, None, 0.0, None]
 
 
 def test_file_name_helpers(spark):
@@ -143,10 +123,10 @@ def test_url_decoded_file_name(spark, scratch):
 
 def test_nan_rate_clamps_to_one(spark):
     df = spark.createDataFrame([("NaN", "4")], "n string, d string")
-    got = df.select(mv.rate(tx.parse_number("n"), tx.parse_number("d"))).first()[0]
+    got = df.select(tx.parse_number("n").alias("n"), tx.parse_number("d").alias("d")).selectExpr(mv.clamped(f"({mv.ratio('n', 'd')})")).first()[0]
     assert got == 1.0
 
 
 def test_lit_weights_are_doubles(spark):
-    out = spark.range(1).select(mv.weighted_sum([(0.3, F.lit(1.0)), (0.7, F.lit(1.0))])).first()[0]
+    out = spark.range(1).selectExpr(mv.weighted([(0.3, "1D"), (0.7, "1D")])).first()[0]
     assert out == 0.3 + 0.7

@@ -156,3 +156,17 @@ def test_publish_profile_with_descriptions(spark, sf0001, scratch):
     assert "B17001 cell 2" in docs["poverty_rate_all_ages"]
     described = spark.sql("DESCRIBE TABLE EXTENDED tw_test_profile").collect()
     assert any("healthcare-market" in (r[1] or "") for r in described)
+
+
+def test_emptied_file_leaves_an_empty_table(spark, scratch):
+    rows = spark.createDataFrame([("a", "list1_2023.xlsx")], "title string, src_file_name string")
+    table = f"emptied_{abs(hash(scratch)) % 10**9}"
+    assert LD.load_by_source(rows, f"{scratch}/t", table).count() == 1
+    assert LD.load_by_source(rows.limit(0), f"{scratch}/t", table, ["list1_2023.xlsx"]).count() == 0
+
+
+def test_new_columns_show_by_table_name(spark, scratch):
+    table = f"grown_{abs(hash(scratch)) % 10**9}"
+    for columns in ("1 AS a", "1 AS a, 2 AS b"):
+        write_evolving(spark.sql(f"SELECT {columns}"), f"{scratch}/g", table=table)
+    assert spark.table(table).columns == ["a", "b"] and spark.table(table).first()["b"] == 2

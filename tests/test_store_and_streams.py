@@ -8,11 +8,13 @@ a merge changes nothing; streamed landing counts equal a brute-force count.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tractwise.catalog.measures import MEASURES
 from tractwise.catalog.scores import SCORES
+from tractwise.operators.cells import cell_matrix, current_cells, quarantine_rows
 from tractwise.plans import cells as C
 from tractwise.plans import profile as P
 from tractwise.streaming import landing as L
@@ -41,10 +43,29 @@ def test_ingest_and_quarantine(spark, scratch):
     assert got == [(1, 12.0, None), (2, None, 3.0)]
     q = sorted((r.line, r.bad_column) for r in spark.read.parquet(f"{scratch}/q").collect())
     assert q == [(1, "margin"), (2, "estimate")]
-    # An input of unknown size gets the default count, recorded for merges.
-    assert C.stored_buckets(spark, f"{scratch}/cur") == C.DEFAULT_BUCKETS
-    C.ingest_cells(cells, f"{scratch}/cur3", buckets=3)
-    assert C.stored_buckets(spark, f"{scratch}/cur3") == 3
+
+
+def test_a_correction_replaces_the_whole_block(spark):
+    """A line that the latest block lacks is NULL, whichever lines are asked for."""
+    early, late = dt.datetime(2024, 12, 12, 9), dt.datetime(2025, 2, 1, 9)
+    rows = [("G", "a-b01002.dat", k, str(38 + k), None, early) for k in (1, 2, 3)] + [("G", "a-b01002.dat", 2, "50", None, late)]
+    rows += [("G", "a-b01003.dat", 1, "7", None, early), ("G", "c-b01003.dat", 1000, "8", "-nan", early)]
+    cells = spark.createDataFrame(rows, L.CELL_SCHEMA)
+    for lines in ([1], [1, 2, 3]):
+        row = cell_matrix(cells, {"B01002": lines}).first()
+        assert row["B01002_E001"] is None
+    assert cell_matrix(cells, {"B01002": [2]}).first()["B01002_E002"] == 50
+    # Both files of one block count, and lines of four digits keep them all.
+    both = cell_matrix(cells, {"B01003": [1, 1000]}).first()
+    assert (both["B01003_E001"], both["B01003_E1000"]) == (7, 8)
+    assert current_cells(cells).count() == 3
+    assert [r["bad_column"] for r in quarantine_rows(cells).collect()] == ["margin"]
+
+
+def test_a_score_scans_its_own_tables_only(spark, sf0001):
+    plan = P.ma_market_entry_score(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "PushedFilters" in line and "src_file_name" in line]
+    assert scans and all("In(src_file_name" in line and "b17024" not in line for line in scans)
 
 
 def test_upsert_equals_ingest_for_any_cutoff(spark, odd, scratch):
@@ -55,7 +76,7 @@ def test_upsert_equals_ingest_for_any_cutoff(spark, odd, scratch):
         path = f"{scratch}/up{i}"
         assert _rows(C.upsert_corrections(cells, path, cut)) == full
         # Repeating the merge changes nothing further.
-        C.merge_cells(cells.where(F.col("landed_at") > F.lit(cut)), path)
+        C.merge_cells(cells.where(F.col("landed_at") > F.lit(cut)), path, "again")
         assert _rows(C.read_store(spark, path)) == full
 
 
@@ -76,6 +97,38 @@ def test_stream_any_order_and_restart(spark, odd, scratch):
     assert _rows(again) == full
 
 
+def test_merges_leave_stored_files_alone_and_survive_stops(spark, scratch):
+    early, late = dt.datetime(2024, 12, 12, 9), dt.datetime(2025, 2, 1, 9)
+    old = spark.createDataFrame([(g, "a-b01003.dat", 1, "5", None, early) for g in "GH"], L.CELL_SCHEMA)
+    new = spark.createDataFrame([("G", "a-b01003.dat", 1, "6", None, late)], L.CELL_SCHEMA)
+    store = Path(scratch) / "store"
+    (store / "batch=0" / "_temporary").mkdir(parents=True)  # what a stop in the first batch leaves
+    C.merge_cells(old, str(store), "0")
+    before = {f: f.stat().st_mtime_ns for f in store.rglob("*.parquet")}
+    for _ in range(2):  # the second run repeats a batch that had stopped before it was marked as done
+        C.merge_cells(new, str(store), "1")
+        assert {r.geo_id: r.estimate for r in C.read_store(spark, str(store)).collect()} == {"G": 6, "H": 5}
+    assert all(f.stat().st_mtime_ns == t for f, t in before.items())
+    C.compact_cells(spark, str(store), f"{scratch}/compact")
+    assert C.stored_rows(spark, f"{scratch}/compact").count() == 2
+
+
+def test_streams_read_a_table_in_parts_in_any_time_zone(spark, sf0001, scratch):
+    cells = _sample_cells(spark, sf0001)
+    cells.repartition(3).write.parquet(f"{scratch}/survey_cells.parquet")
+    spark.read.parquet(f"{sf0001}/geographies.parquet").write.parquet(f"{scratch}/geographies.parquet")
+    days = cells.select(F.date_format("landed_at", "yyyy-MM-dd")).distinct().count()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert _rows(L.cells_stream_current(spark, scratch)) == _rows(current_cells(cells))
+        assert L.landing_volume_by_day(spark, scratch).select("day").distinct().count() == days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    (Path(scratch) / "none" / "survey_cells.parquet").mkdir(parents=True)
+    assert L.cells_stream_current(spark, f"{scratch}/none").count() == 0
+
+
 def test_landing_volume_matches_brute_force(spark, odd, scratch):
     cells = _sample_cells(spark, odd)
     landing = f"{scratch}/landing"
@@ -122,7 +175,7 @@ def test_profile_changes_since_law(spark, sf0001):
     geos = spark.read.parquet(f"{sf0001}/geographies.parquet")
     last = cells.agg(F.max("landed_at")).first()[0]
     assert C.profile_changes(cells, geos, last).count() == 0
-    first = C.first_landing(cells)
+    first = C.middle_landing(cells)
     changed = sorted(tuple(r) for r in C.profile_changes(cells, geos, first).collect())
     # Brute force: two separate profiles joined by geography and column.
     names = [m.name for m in MEASURES] + [s.name for s in SCORES]

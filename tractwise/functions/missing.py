@@ -1,126 +1,18 @@
-"""Missing-value rules and rate arithmetic as Spark column expressions.
+"""Missing-value rules and rate arithmetic as Spark SQL text.
 
 The survey prints six in-band codes in place of an estimate when the value is
-missing, suppressed or not applicable. Every helper here treats the six alike;
-any other negative number (for example ``-444444444``) is an ordinary value.
-
-All helpers build plain ``Column`` trees, so they stay inside whole-stage
-codegen and need no Python at run time.
+missing, suppressed or not applicable; any other negative number is an ordinary
+value. A cell is cleaned once, and ratios and sums are built from cleaned
+values. Arguments are SQL expressions; bulk jobs compile hundreds of formulas,
+and text costs one call for each projection instead of one for each operator.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# The survey's missing-value codes (annotation values of the summary file).
-SENTINELS: tuple[int, ...] = (
-    -222222222,
-    -333333333,
-    -555555555,
-    -666666666,
-    -888888888,
-    -999999999,
-)
-
-ColumnLike = Column | str
-
-
-def _col(c: ColumnLike) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def is_sentinel(x: ColumnLike) -> Column:
-    """True for a missing-value code, NULL for NULL, else False."""
-    return _col(x).isin(*SENTINELS)
-
-
-def null_sentinels(x: ColumnLike) -> Column:
-    """Missing-value code -> NULL; any other value (NULL included) unchanged."""
-    c = _col(x)
-    return F.when(c.isin(*SENTINELS), F.lit(None)).otherwise(c)
-
-
-def guarded_ratio(n: ColumnLike, d: ColumnLike, default: object = None) -> Column:
-    """``n / d`` when ``d > 0`` and ``n`` is neither NULL nor a missing code.
-
-    Otherwise ``default`` (NULL unless given). A NULL numerator makes the
-    condition NULL, which also selects the default.
-    """
-    n, d = _col(n), _col(d)
-    ok = d.isNotNull() & (d > 0) & ~d.isin(*SENTINELS) & ~n.isin(*SENTINELS)
-    return F.when(ok, n / d).otherwise(F.lit(default))
-
-
-def sum_cells(columns: Sequence[ColumnLike]) -> Column:
-    """Left-to-right row sum with NULL and missing codes counted as 0.
-
-    Never NULL; an empty list gives 0. The fold order is fixed so results are
-    reproducible to the last bit.
-    """
-    terms: Iterable[Column] = (
-        F.when(_col(c).isin(*SENTINELS), F.lit(0)).otherwise(F.coalesce(_col(c), F.lit(0)))
-        for c in columns
-    )
-    return reduce(lambda acc, t: acc + t, terms, F.lit(0))
-
-
-def clamp_rate(x: ColumnLike) -> Column:
-    """Clamp to [0, 1]; NULL stays NULL and NaN (ordered above 1) becomes 1."""
-    c = _col(x)
-    return F.when(c < 0, F.lit(0)).when(c > 1, F.lit(1)).otherwise(c)
+from collections.abc import Sequence
 
-
-def rate(n: ColumnLike, d: ColumnLike) -> Column:
-    """A clamped guarded ratio: the form of most measures."""
-    return clamp_rate(guarded_ratio(n, d))
-
-
-def complement_rate(total: ColumnLike, part: ColumnLike) -> Column:
-    """``(total - part) / total``, clamped.
-
-    The subtraction uses the raw cells before any missing-code check, so a
-    missing-code ``part`` yields a huge numerator and a rate of 1.
-    """
-    return clamp_rate(guarded_ratio(_col(total) - _col(part), _col(total)))
-
-
-def rate_min(a: ColumnLike, b: ColumnLike) -> Column:
-    """The smaller rate ("both conditions"); ignores one NULL argument."""
-    return F.least(_col(a), _col(b))
-
-
-def rate_max(a: ColumnLike, b: ColumnLike) -> Column:
-    """The larger rate ("either condition"); ignores one NULL argument."""
-    return F.greatest(_col(a), _col(b))
-
-
-def rate_mean(a: ColumnLike, b: ColumnLike) -> Column:
-    """Mean of two rates; NULL if either is NULL."""
-    return (_col(a) + _col(b)) / F.lit(2)
-
-
-def rate_inverse(x: ColumnLike) -> Column:
-    """``1 - x``."""
-    return F.lit(1) - _col(x)
-
-
-def weighted_sum(terms: Sequence[tuple[float, Column]]) -> Column:
-    """Left-to-right sum of ``term * weight``; any NULL term makes it NULL."""
-    products = [t * F.lit(float(w)) for w, t in terms]
-    return reduce(lambda acc, p: acc + p, products[1:], products[0])
-
-
-# ---------------------------------------------------------------------------
-# The same rules as Spark SQL text. Bulk jobs compile hundreds of formulas;
-# building them as SQL text costs one JVM call per projection instead of one
-# per expression node. Arguments are SQL expressions (quoted column names or
-# sub-expressions).
-
-SENTINELS_SQL = "(" + ", ".join(str(s) for s in SENTINELS) + ")"
+#: The survey's missing-value codes.
+SENTINELS: tuple[int, ...] = (-222222222, -333333333, -555555555, -666666666, -888888888, -999999999)
 
 
 def q(name: str) -> str:
@@ -128,25 +20,26 @@ def q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def null_sentinels_sql(x: str) -> str:
-    return f"CASE WHEN {x} IN {SENTINELS_SQL} THEN NULL ELSE {x} END"
+def cleaned(x: str) -> str:
+    """The value, or NULL for a missing-value code."""
+    return f"CASE WHEN {x} NOT IN {SENTINELS} THEN {x} END"
 
 
-def guarded_ratio_sql(n: str, d: str) -> str:
-    return (
-        f"CASE WHEN {d} IS NOT NULL AND {d} > 0 AND NOT ({d} IN {SENTINELS_SQL}) "
-        f"AND NOT ({n} IN {SENTINELS_SQL}) THEN {n} / {d} END"
-    )
+def summand(x: str) -> str:
+    """The cleaned value as it enters a sum: NULL counts as 0."""
+    return f"coalesce({cleaned(x)}, 0D)"
 
 
-def sum_cells_sql(columns: Sequence[str]) -> str:
-    terms = [f"CASE WHEN {c} IN {SENTINELS_SQL} THEN 0 ELSE coalesce({c}, 0) END" for c in columns]
-    return "(" + " + ".join(["0", *terms]) + ")"
+def ratio(n: str, d: str) -> str:
+    """Cleaned ``n`` over ``d``; NULL unless ``d`` is positive, which no code is."""
+    return f"({cleaned(n)}) / CASE WHEN {d} > 0 THEN {d} END"
 
 
-def clamp_rate_sql(x: str) -> str:
+def clamped(x: str) -> str:
+    """Clamp to [0, 1]; NULL stays NULL and NaN (ordered above 1) becomes 1."""
     return f"CASE WHEN {x} < 0 THEN 0 WHEN {x} > 1 THEN 1 ELSE {x} END"
 
 
-def weighted_sum_sql(terms: Sequence[tuple[float, str]]) -> str:
-    return " + ".join(f"({t} * {float(w)!r}D)" for w, t in terms)
+def weighted(terms: Sequence[tuple[float, str]]) -> str:
+    """Left-to-right sum of terms times weights; any NULL term makes it NULL."""
+    return " + ".join(f"({term} * {float(weight)!r}D)" for weight, term in terms)

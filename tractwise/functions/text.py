@@ -102,8 +102,7 @@ def parse_number(text: ColumnLike) -> Column:
 
 def is_bad_number(text: ColumnLike) -> Column:
     """True when text is present but not a number (for quarantine)."""
-    t = _col(text)
-    return t.isNotNull() & ~F.trim(t).rlike(NUMBER_PATTERN)
+    return _col(text).isNotNull() & parse_number(text).isNull()
 
 
 def parse_count(text: ColumnLike, what: str = "count") -> Column:

@@ -19,9 +19,9 @@ geography or block holds at most (lines x landings) rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractwise.catalog.measures import cell_column
@@ -35,32 +35,35 @@ def with_table_id(cells: DataFrame) -> DataFrame:
     return cells.withColumn("table_id", table_id_from_name("src_file_name"))
 
 
-def _needed_filter(needed: Mapping[str, Sequence[int]]) -> Column:
-    """Row predicate for the requested cells: needed tables and needed lines.
+def of_tables(cells: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """Rows of the given tables, with ``table_id``.
 
-    ``line IN (...)`` reaches the Parquet scan as a pushed filter. Rows of a
-    needed table on a line that only another table needs pass too; they are
-    harmless (the pivot lists its cells explicitly, and extra lines of a block
-    only confirm its landing time) and cheaper than a per-row pair test.
+    Landed rows are filtered by the names of the tables' files, which the scan
+    can push down; there is one name for each landed file. Stored rows have
+    ``table_id`` as a partition.
     """
-    lines = sorted({ln for ls in needed.values() for ln in ls})
-    return F.col("line").isin(*lines) & F.col("table_id").isin(*sorted(needed))
+    wanted = sorted(tables)
+    if "table_id" in cells.columns:
+        return cells.where(F.col("table_id").isin(*wanted))
+    names = with_table_id(cells.select("src_file_name").distinct()).where(F.col("table_id").isin(*wanted))
+    return with_table_id(cells.where(F.col("src_file_name").isin(*[r["src_file_name"] for r in names.collect()])))
 
 
-def latest_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]] | None = None) -> DataFrame:
+def latest_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]]) -> DataFrame:
     """Per (geo_id, table_id, line): the latest landing that carries the line
     (``line_landed_at``) and the estimate it carries (``value``).
 
-    Partial aggregation collapses repeated copies before the shuffle, so a
-    block repeated any number of times costs one row per map task.
+    Lines that no formula needs become one NULL line: they still tell when the
+    table's latest block landed. Partial aggregation collapses them and repeated
+    copies before the shuffle, so a block repeated any number of times costs one
+    row per map task and line.
     """
-    df = with_table_id(cells.select("geo_id", "src_file_name", "line", "estimate", "landed_at"))
-    if needed is not None:
-        df = df.where(_needed_filter(needed))
-    df = df.select("geo_id", "table_id", "line", "landed_at", parse_number("estimate").alias("value"))
-    return df.groupBy("geo_id", "table_id", "line").agg(
+    lines = sorted({ln for ls in needed.values() for ln in ls})
+    line = F.when(F.col("line").isin(*lines), F.col("line")).alias("line")
+    rows = of_tables(cells, needed).select("geo_id", "table_id", line, "landed_at", parse_number("estimate").alias("value"), "src_file_name")
+    return rows.groupBy("geo_id", "table_id", "line").agg(
         F.max("landed_at").alias("line_landed_at"),
-        F.max_by("value", "landed_at").alias("value"),
+        F.max_by("value", F.struct("landed_at", "src_file_name")).alias("value"),
     )
 
 
@@ -76,7 +79,8 @@ def current_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]], k
     # a line is current when its own latest landing equals that.
     w = Window.partitionBy(key, "table_id")
     current = F.col("line_landed_at") == F.max("line_landed_at").over(w)
-    cell = F.concat(F.col("table_id"), F.lit("_E"), F.lpad(F.col("line").cast("string"), 3, "0"))
+    number = F.col("line").cast("string")
+    cell = F.concat("table_id", F.lit("_E"), F.when(F.col("line") < 1000, F.lpad(number, 3, "0")).otherwise(number))
     return per_line.select(F.col(key), cell.alias("cell"), F.when(current, F.col("value")).alias("value"))
 
 
@@ -116,21 +120,22 @@ def typed_cells(cells: DataFrame) -> DataFrame:
 def current_cells(cells: DataFrame) -> DataFrame:
     """One row per current cell (columns ``CELL_COLUMNS``).
 
-    For every (geo_id, table_id) the block with the latest ``landed_at``
-    wins (ties between two files of one table broken by the larger file
-    name); exact repeats count once; superseded blocks never appear.
-    Geographies outside any spine are kept.
+    For every (geo_id, table_id) the block with the latest ``landed_at`` wins,
+    whatever files its rows came in; exact repeats count once; superseded blocks
+    never appear. When two files of one block carry the same line, the larger
+    file name's row counts. Geographies outside any spine are kept.
     """
-    typed = typed_cells(cells)
-    # Collapse exact repeats map-side; copies agree on every column.
-    distinct_rows = typed.groupBy("geo_id", "table_id", "line", "landed_at", "src_file_name").agg(
-        F.max("estimate").alias("estimate"),
-        F.max("margin").alias("margin"),
-    )
-    block = F.struct("landed_at", "src_file_name")
-    w = Window.partitionBy("geo_id", "table_id")
-    latest = distinct_rows.withColumn("_latest", F.max(block).over(w))
-    return latest.where(block == F.col("_latest")).select(*CELL_COLUMNS)
+    return latest_blocks(typed_cells(cells))
+
+
+def latest_blocks(typed: DataFrame) -> DataFrame:
+    """The rows of each (geo_id, table_id) with its latest ``landed_at``."""
+    # Repeats collapse map-side; copies agree on every column.
+    row = F.max(F.struct("src_file_name", "estimate", "margin")).alias("row")
+    lines = typed.groupBy("geo_id", "table_id", "line", "landed_at").agg(row)
+    latest = F.max("landed_at").over(Window.partitionBy("geo_id", "table_id"))
+    current = lines.withColumn("_latest", latest).where("landed_at = _latest")
+    return current.select("geo_id", "table_id", "line", "row.estimate", "row.margin", "landed_at", "row.src_file_name").select(*CELL_COLUMNS)
 
 
 def quarantine_rows(cells: DataFrame) -> DataFrame:
@@ -139,14 +144,6 @@ def quarantine_rows(cells: DataFrame) -> DataFrame:
     One row per offending (row, column): the raw row plus ``bad_column`` and
     ``reason``. Such values are NULL in the current-cell table.
     """
-    raw = cells.select("geo_id", "src_file_name", "line", "estimate", "margin", "landed_at")
-    parts = []
-    for column in ("estimate", "margin"):
-        parts.append(
-            raw.where(is_bad_number(column)).select(
-                *raw.columns,
-                F.lit(column).alias("bad_column"),
-                F.lit("not a number").alias("reason"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    columns = ("geo_id", "src_file_name", "line", "estimate", "margin", "landed_at")
+    bad = F.array_compact(F.array(*(F.when(is_bad_number(c), F.lit(c)) for c in ("estimate", "margin"))))
+    return cells.select(*columns, F.explode(bad).alias("bad_column")).withColumn("reason", F.lit("not a number"))

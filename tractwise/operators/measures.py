@@ -42,7 +42,7 @@ def _operand_sql(table: str, cells_: Sequence[int], staged: bool = False) -> str
         return q(cell_column(table, cells_[0]))
     if staged:
         return "(" + " + ".join(["0", *[q(_summand(table, c)) for c in cells_]]) + ")"
-    return mv.sum_cells_sql([q(cell_column(table, c)) for c in cells_])
+    return "(" + " + ".join(mv.summand(q(cell_column(table, c))) for c in cells_) + ")"
 
 
 def _operands(spec: MeasureSpec, staged: bool = False) -> tuple[str, str]:
@@ -55,7 +55,7 @@ def _operands(spec: MeasureSpec, staged: bool = False) -> tuple[str, str]:
 
 def _value_sql(spec: MeasureSpec) -> str:
     cell = q(cell_column(spec.table, spec.numerator[0]))
-    return cell if spec.form == "raw" else mv.null_sentinels_sql(cell)
+    return cell if spec.form == "raw" else mv.cleaned(cell)
 
 
 def measure_sql(spec: MeasureSpec) -> str:
@@ -63,8 +63,8 @@ def measure_sql(spec: MeasureSpec) -> str:
     if spec.form in ("raw", "clean"):
         return f"CAST({_value_sql(spec)} AS DOUBLE)"
     n, d = _operands(spec)
-    ratio = mv.guarded_ratio_sql(n, d)
-    body = ratio if spec.form == "ratio" else mv.clamp_rate_sql(f"({ratio})")
+    ratio = mv.ratio(n, d)
+    body = ratio if spec.form == "ratio" else mv.clamped(f"({ratio})")
     return f"CAST({body} AS DOUBLE)"
 
 
@@ -85,8 +85,7 @@ def derive_measures(matrix: DataFrame, specs: Sequence[MeasureSpec], key: str =
                     for c in cells_:
                         summed.setdefault(_summand(s.table, c), (s.table, c))
     summands = [
-        f"CASE WHEN {q(cell_column(t, c))} IN {mv.SENTINELS_SQL} THEN 0D "
-        f"ELSE coalesce({q(cell_column(t, c))}, 0D) END AS {q(name)}"
+        f"{mv.summand(q(cell_column(t, c)))} AS {q(name)}"
         for name, (t, c) in summed.items()
     ]
     matrix = matrix.selectExpr("*", *summands)
@@ -105,7 +104,7 @@ def derive_measures(matrix: DataFrame, specs: Sequence[MeasureSpec], key: str =
         if s.form in ("raw", "clean"):
             ratios.append(f"`_v{i}`")
         else:
-            ratios.append(f"{mv.guarded_ratio_sql(f'`_n{i}`', f'`_d{i}`')} AS `_r{i}`")
+            ratios.append(f"{mv.ratio(f'`_n{i}`', f'`_d{i}`')} AS `_r{i}`")
     stage = stage.selectExpr(*ratios)
 
     final: list[str] = [k]
@@ -115,7 +114,7 @@ def derive_measures(matrix: DataFrame, specs: Sequence[MeasureSpec], key: str =
         elif s.form == "ratio":
             final.append(f"`_r{i}` AS {q(s.name)}")
         else:
-            final.append(f"CAST({mv.clamp_rate_sql(f'`_r{i}`')} AS DOUBLE) AS {q(s.name)}")
+            final.append(f"CAST({mv.clamped(f'`_r{i}`')} AS DOUBLE) AS {q(s.name)}")
     return stage.selectExpr(*final)
 
 
@@ -139,7 +138,7 @@ def term_sql(term: Term | str) -> str:
 
 def score_sql(spec: ScoreSpec) -> str:
     """Weighted sum of the score's terms, left to right, over measure columns."""
-    return f"CAST({mv.weighted_sum_sql([(w, term_sql(t)) for w, t in spec.terms])} AS DOUBLE)"
+    return f"CAST({mv.weighted([(w, term_sql(t)) for w, t in spec.terms])} AS DOUBLE)"
 
 
 def score_column(spec: ScoreSpec) -> Column:
