@@ -99,3 +99,21 @@ def score_quantiles(cells: DataFrame, geographies: DataFrame, accuracy: int = QU
 def score_quantiles_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 90th percentile of each market score per state and level."""
     return score_quantiles(read_table(spark, base_dir, "survey_cells"), read_table(spark, base_dir, "geographies"))
+
+
+def score_changes(earlier: DataFrame, later: DataFrame, geographies: DataFrame) -> DataFrame:
+    """Every score of every geography in two releases' cells, and its change.
+
+    A geography that a release lacks has NULL values for it.
+    """
+    spine = geographies.select("geo_id")
+    old = _scored(earlier, spine, ("geo_id",)).withColumnsRenamed({n: f"{n}__earlier" for n in SCORE_NAMES})
+    both = _scored(later, spine, ("geo_id",)).join(old, "geo_id")
+    pairs = F.array(*(F.struct(F.lit(n).alias("score_name"), F.col(f"{n}__earlier").alias("earlier_value"), F.col(n).alias("later_value")) for n in SCORE_NAMES))
+    return both.select("geo_id", F.inline(pairs)).withColumn("change", F.col("later_value") - F.col("earlier_value"))
+
+
+def score_change_by_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each market score changed from the earlier release to the current one."""
+    earlier, later, geographies = (read_table(spark, base_dir, t) for t in ("prior_cells", "survey_cells", "geographies"))
+    return score_changes(earlier, later, geographies)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LANDED_TABLES = (
     "survey_cells",
+    "prior_cells",
     "geographies",
     "pop_centers",
     "zcta_counts",
