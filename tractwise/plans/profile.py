@@ -2,8 +2,8 @@
 
 Plan shape, whatever the measure or score selection:
 
-1. Scan ``survey_cells`` for the needed (table, line) cells only; ``line`` is
-   a pushed Parquet filter and only five columns are read.
+1. Scan ``survey_cells`` for the needed tables only; their file names are a
+   pushed Parquet filter and only five columns are read.
 2. Aggregate per (geo_id, table, line) with map-side combine: repeated
    copies collapse before the first shuffle.
 3. Repartition by ``geo_id`` and pivot the bounded per-geography cells into
