@@ -12,6 +12,9 @@ import numpy as np
 
 from tractwise.llm.words import gather
 
+#: Look-ups in long lists that are made in one go.
+LOOK_UPS = 1 << 20
+
 
 class InvertedLists:
     """The sets that hold each element, for sets of distinct elements."""
@@ -23,6 +26,7 @@ class InvertedLists:
         self.element = element
         self.holders = np.repeat(np.arange(len(sets)), self.sizes)[np.argsort(element, kind="stable")]
         self.lengths = np.bincount(element)
+        self.entries = np.repeat(np.arange(len(self.lengths)), self.lengths) * len(sets) + self.holders  # ascending
         self.starts = np.cumsum(self.lengths) - self.lengths
 
     def overlaps(self, query: int, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,11 +39,12 @@ class InvertedLists:
         counts = np.bincount(self.holders[gather(self.starts[short], self.lengths[short])], minlength=len(self.sizes))
         found = np.flatnonzero(counts >= least - aside)
         counts = counts[found]
-        for done, at in enumerate(long):
-            holders = self.holders[self.starts[at] : self.starts[at] + self.lengths[at]]
-            place = np.minimum(np.searchsorted(holders, found), len(holders) - 1)
-            counts += holders[place] == found
-            enough = counts >= least - (aside - done - 1)
+        while len(long) and len(found):
+            some, long = np.split(long, [max(1, LOOK_UPS // len(found))])
+            wanted = some[:, None] * len(self.sizes) + found
+            place = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+            counts += (self.entries[place] == wanted).sum(axis=0)
+            enough = counts >= least - len(long)
             found, counts = found[enough], counts[enough]
         return found, counts
 
