@@ -48,7 +48,10 @@ class MeetingKeys:
     """Keys for sets whose Jaccard similarity is at least ``percent`` / 100.
 
     Two such sets differ in few shingles, each of which spoils one part. With
-    more filled parts than that, one filled part is the same in both.
+    more filled parts than that, one filled part is the same in both. What is
+    beyond that number need not be a key: both sets leave out their smallest
+    parts, in one order for all sets, so the largest common part stays in both.
+    A large part is a rare one, which texts with a common passage seldom share.
     """
 
     def __init__(self, percent: int, largest: int = 1 << 40):
@@ -68,13 +71,16 @@ class MeetingKeys:
         out = []
         own = mix64(hashes ^ _ODD)
         for where, differences in self.ranges(len(hashes)) if len(hashes) else ():
-            parts = 1 + differences + differences // 8
+            parts = 1 + differences + differences // 3
             for deal in range(DEALS):
                 part = ((mix64(hashes + np.uint64(deal * 0x51ED2701)) if deal else hashes) % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part)
                 heads = np.flatnonzero(np.diff(part[order], prepend=-1))
                 filled, sums = part[order][heads], np.add.reduceat(own[order], heads)
                 enough = len(heads) > differences
+                if enough:
+                    large = np.lexsort((sums, np.diff(heads, append=len(part))))[-differences - 1 :]
+                    filled, sums = filled[large], sums[large]
                 if not enough and deal == DEALS - 1:  # too few filled parts, however dealt: empty ones count too
                     empty = np.setdiff1d(np.arange(parts), filled)
                     filled, sums = np.append(filled, empty), np.append(sums, np.zeros(len(empty), dtype=np.uint64))
