@@ -40,6 +40,15 @@ _CUT[1:6, 0] = True
 for _left, _right in ((1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2), (1, 5), (2, 5)):
     _CUT[_left, _right] = True
 
+#: A-Z to a-z and all white space, which tokens never hold, to a blank: fewer distinct pieces.
+_PLAIN = LOWER.copy()
+_PLAIN[[9, 10, 11, 12, 13]] = 32
+
+#: Distinct pieces a worker remembers, about 150 MB.
+KNOWN_PIECES = 1_000_000
+#: Bytes of text encoded at a time.
+SLICE_BYTES = 8 << 20
+
 _BREAK = "~"
 _encoders: dict[str, WordEncoder] = {}
 
@@ -58,7 +67,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         (self.break_id,) = self.ids(_BREAK)
-        self.memo = Memo(self.encode_pieces)
+        self.memo = Memo(self.encode_pieces, KNOWN_PIECES)
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -85,7 +94,7 @@ class WordEncoder:
         """The ids of all texts on end, and how many each text has."""
         data, bounds = flat(texts)
         whole = {i for s in self.special for i in np.flatnonzero(np.asarray(pa.compute.fill_null(pa.compute.match_substring(texts, s), False)))}
-        data = LOWER[data]
+        data = _PLAIN[data]
         kinds = _KIND[data]
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[1:-1] = _CUT[kinds[:-1], kinds[1:]]
@@ -115,7 +124,7 @@ def encoder(path: str) -> WordEncoder:
 def _packed(path: str, end_id: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, schema = 0, None
-        for run, rows in enumerate(slices(batches, "text")):
+        for run, rows in enumerate(slices(batches, "text", SLICE_BYTES)):
             ids, counts = encoder(path)(rows["text"])
             ends = np.cumsum(counts + 1)
             out = np.full(int(ends[-1]), end_id, dtype=np.uint64)
