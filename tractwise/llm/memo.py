@@ -9,6 +9,9 @@ import pyarrow as pa
 
 from tractwise.llm.words import gather
 
+#: New words handed to ``make`` at a time, which bounds what it needs besides its result.
+PORTION = 8_000
+
 
 class Memo:
     """Runs of numbers per distinct word, made once by ``make`` and kept.
@@ -47,7 +50,8 @@ class Memo:
             self.shrink()
         new = [k for k in keys if k not in self.places]
         if new or self.values is None:
-            lengths, values = self.make(new)
+            made = [self.make(new[i : i + PORTION]) for i in range(0, max(len(new), 1), PORTION)]
+            lengths, values = (np.concatenate(part) for part in zip(*made, strict=True))
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64)])
             self.values = values if self.values is None else np.concatenate([self.values, values])

@@ -24,7 +24,7 @@ SCHEMA = "doc_id long, ids array<int>, n_pieces long, lossless boolean"
 #: The sign that stands for a space in piece files.
 SPACE = "▁"
 #: Slices are smaller than elsewhere: a text has several times more pieces than words.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 EDGE = np.dtype([("below", np.float32), ("piece", np.int32), ("next", np.int32)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -32,9 +32,15 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(df: DataFrame, fn: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
-    """``df.mapInArrow`` for functions of this package."""
+    """``df.mapInArrow`` for functions of this package. After a task, its worker
+    gives back the memory that Arrow would keep for the next one."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(fn, schema)
+
+    def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from fn(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(mapped, schema)
 
 
 def add_tables(tables: DataFrame, dtype: str, size: int, combine: np.ufunc = np.add) -> np.ndarray:
