@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tractwise.llm import exact_dedup, language_model, license_scan, piece_sampling, quality, shingle_join, simple8b, token_files
+from tractwise.llm import exact_dedup, language_model, license_rules, license_scan, piece_sampling, quality, shingle_join, simple8b, token_files
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -154,6 +154,47 @@ def test_license_findings(spark):
     assert {label for label, _ in labels[5]} == {"mpl-2"}
 
 
+def spellings(pattern: str) -> list[str]:
+    """All texts that a license's name, as a regular expression, stands for."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w)-(\w)\]|\[(\w+)\]|(.)\?", pattern)
+    if not part:
+        return [pattern]
+    choices = part[1].split("|") + [""] * bool(part[2]) if part[1] is not None else part.group(3, 4) if part[3] else part[5] or (part[6], "")
+    return [s for c in choices for s in spellings(pattern[: part.start()] + c + pattern[part.end() :])]
+
+
+def test_every_license_name_alone(spark):
+    names = [(label, s) for label, patterns in license_rules.LICENSES.items() for p in patterns for s in sorted(set(spellings(p)))]
+    # Made-up sentences around real license names.
+    names += [
+        ("osl-3", "OSL-3.0"),
+        ("afl-3", "AFL-3.0"),
+        ("busl-1", "BUSL-1.1"),
+        ("odbl-1", "ODbL-1.0"),
+        ("ofl-1", "OFL-1.1"),
+        ("psf-2", "PSF-2.0"),
+        ("cddl-1", "CDDL-1.0"),
+        ("0bsd", "0BSD"),
+        ("agpl-3", "AGPL-3.0-or-later"),
+        ("epl-2", "EPL-2.0"),
+    ]
+    texts = [(label, f"SPDX-License-Identifier: {name}") for label, name in names]
+    texts += [
+        ("gpl-3", "GNU General Public License, version 3."),
+        ("gpl-3", "This is GPLv3 code"),
+        ("gpl-2", "under version 2 of the GNU General Public License"),
+        ("gpl-2", "GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+        ("mpl-2", "MPL-2.0"),
+        ("cc-by", "Creative Commons Attribution 4.0 International License"),
+        ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
+        ("apache-2", "http://www.apache.org/licenses/LICENSE-2.0"),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    for row in license_scan.scan_licenses(docs).collect():
+        label, text = texts[row["doc_id"]]
+        assert {label} == {f["label"] for f in row["findings"] if f["priority"] or f["label"] == label}, text
+
+
 def test_quality_learns_and_handles_odd_rows(spark, docs, no_docs):
     from tests.llm.conftest import prose
 

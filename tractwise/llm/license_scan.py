@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -20,9 +21,18 @@ SCAN_SCHEMA = "doc_id long, n_words long, findings array<struct<label: string, f
 
 
 @cache
-def _rules() -> tuple[list[license_rules.Rule], pa.Array]:
+def _rules() -> tuple[dict[str, list[license_rules.Rule]], pa.Array]:
+    """The rules under that of their keywords which the fewest rules have, and all keywords."""
     found = license_rules.rules()
-    return found, pa.array(sorted(w.encode() for w in set().union(*(r.keywords for r in found))), pa.binary())
+    uses = Counter(w for r in found for w in r.keywords)
+    under: dict[str, list[license_rules.Rule]] = {}
+    for rule in found:
+        under.setdefault(min(rule.keywords, key=lambda w: (uses[w], w)), []).append(rule)
+    return under, pa.array(sorted(w.encode() for w in uses), pa.binary())
+
+
+def _tried(keywords: set[str]) -> list[license_rules.Rule]:
+    return [rule for word in keywords for rule in _rules()[0].get(word, ()) if rule.keywords <= keywords]
 
 
 def findings(text: str, keywords: set[str]) -> list[dict]:
@@ -33,10 +43,9 @@ def findings(text: str, keywords: set[str]) -> list[dict]:
     base phrases always stay.
     """
     hits = []
-    for rule in _rules()[0]:
-        if rule.keywords <= keywords:
-            for m in rule.pattern.finditer(text):
-                hits.append((rule.priority, m.start() - m.end(), m.start(), m.end(), rule.label, rule.confidence))
+    for rule in _tried(keywords):
+        for m in rule.pattern.finditer(text):
+            hits.append((rule.priority, m.start() - m.end(), m.start(), m.end(), rule.label, rule.confidence))
     kept: list[tuple] = []
     for hit in sorted(set(hits)):
         if hit[0] == 0 or not any(k[2] <= hit[2] and hit[3] <= k[3] for k in kept):
@@ -54,7 +63,7 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[list[dict]] = []
         for i in range(rows.num_rows):
             present = {keys[int(k)].as_py().decode() for k in np.unique(key[at[edges[i] : edges[i + 1]]])}
-            if any(r.keywords <= present for r in _rules()[0]):
+            if _tried(present):
                 own = found.distinct.take(pa.array(found.index[found.first[i] : found.first[i + 1]]))
                 out.append(findings(b" ".join(own.to_pylist()).decode(), present))
             else:
