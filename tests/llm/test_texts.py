@@ -92,6 +92,21 @@ def test_exact_groups(docs, no_docs, texts):
     assert exact_dedup.drop_copies(no_docs).count() == 0
 
 
+def test_exact_groups_go_on_with_an_earlier_state(spark, scratch):
+    # Made-up texts; digests that clash must not join different ones across runs either.
+    first, second, third = [(1, "a b"), (2, "c"), (3, None)], [(4, "a  b "), (5, "d"), (6, "d"), (7, ""), (2, "c")], [(8, "D"), (9, "d"), (10, "ab")]
+    for name, digest in (("own", None), ("clashing", F.lit("same"))):
+        found = []
+        for rows in (first, second, third):
+            groups = exact_dedup.exact_groups(spark.createDataFrame(rows, "doc_id long, text string"), digest=digest, state=f"{scratch}/{name}")
+            found.append({r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in groups.collect()})
+        assert found == [
+            {1: (1, 1, True), 2: (2, 1, True), 3: (3, 1, True)},
+            {4: (1, 1, False), 5: (5, 2, True), 6: (5, 2, False), 7: (3, 1, False), 2: (2, 1, False)},
+            {8: (8, 1, True), 9: (5, 1, False), 10: (1, 1, False)},
+        ]
+
+
 def test_similar_groups(docs, no_docs, texts):
     for size, percent in ((3, 90), (5, 80)):
         sets = {}

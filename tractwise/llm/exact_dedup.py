@@ -5,11 +5,14 @@ stream of digests keeps, for every digest ever seen, which document stands for
 it and in which file its text lies. The state never expires and lives in
 RocksDB, so a later run with the same state folder also finds copies of what
 came before. A digest only proposes a match: texts that share one are compared
-in full before a copy is dropped.
+in full before a copy is dropped. For that, a state folder that is meant to last
+also keeps the texts that stayed, whatever becomes of the files they came from.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,9 +70,20 @@ def stream_representatives(spark: SparkSession, digests: str, state: str) -> Dat
     return seen.groupBy("digest").agg(F.max_by(F.struct("first", "group_size"), "batch").alias("g")).select("digest", "g.*")
 
 
+def _stayed(spark: SparkSession, state: str) -> DataFrame:
+    """Digest, id and text without white space of all rows that earlier runs on ``state`` kept."""
+    schema = "digest string, doc_id bigint, bare string"
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{state}/stayed")  # so that the folder is there
+    return spark.read.schema(schema).parquet(f"{state}/stayed")
+
+
 def exact_groups(docs: DataFrame, digest: Column | None = None, state: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``digest``, ``keep_id`` (the row of its group that
-    stays), ``group_size`` and ``kept``.
+stays), ``group_size`` and ``kept``.
+
+    With a ``state`` folder, texts that an earlier run on it has kept are not kept
+    again: ``keep_id`` then names the earlier row. ``group_size`` counts rows of
+    ``docs`` alone.
 
     ``digest`` is an expression over ``text``, SHA-256 of the text without white
     space by default. All null and empty texts form one group. Rows that repeat
@@ -80,8 +94,10 @@ def exact_groups(docs: DataFrame, digest: Column | None = None, state: str | Non
     bare = without_space(F.col("text"))
     digest = F.sha2(bare, 256) if digest is None else digest.cast("string")
     rows = docs.select("doc_id", digest.alias("digest"), F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"), F.input_file_name().alias("file"))
-    rows.write.parquet(f"{root}/digests")
-    seen = stream_representatives(spark, f"{root}/digests", state or f"{root}/state")
+    folder = state or f"{root}/state"
+    own = f"{folder}/digests/{uuid.uuid4().hex}"  # the stream can only go on below the same folder
+    rows.write.parquet(own)
+    seen = stream_representatives(spark, f"{folder}/digests/*", folder)
     seen.where("group_size > 1").write.parquet(f"{root}/hits")
     hits = spark.read.parquet(f"{root}/hits")
 
@@ -92,12 +108,25 @@ def exact_groups(docs: DataFrame, digest: Column | None = None, state: str | Non
     stands = F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("file") == F.col("first_file"))
     firsts = copies.where(stands).groupBy("digest").agg(F.min("bare").alias("first_bare"))
     other = F.when(F.col("bare") == F.col("first_bare"), F.lit("")).otherwise(F.concat(F.lit("="), "bare"))
-    copies.join(firsts, "digest", "left").select("doc_id", "digest", "n_chars", "file", other.alias("other")).write.parquet(f"{root}/compared")
+    copies = copies.join(firsts, "digest", "left")
+    if state:
+        before = _stayed(spark, state).join(hits.select("digest"), "digest", "left_semi").groupBy("digest", "bare").agg(F.struct(F.min("doc_id").alias("id")).alias("before"))
+        copies = copies.join(before, ["digest", "bare"], "left")
+    else:
+        copies = copies.withColumn("before", F.lit(None).cast("struct<id: bigint>"))
+    copies.select("doc_id", "digest", "n_chars", "file", other.alias("other"), "before").write.parquet(f"{root}/compared")
     compared = spark.read.parquet(f"{root}/compared")
     groups = compared.groupBy("digest", "other").agg(F.min(_rank()).alias("first"), F.count("*").alias("group_size")).select("digest", "other", F.col("first.doc_id").alias("keep_id"), "group_size")
-    grouped = compared.join(groups, ["digest", "other"]).select("doc_id", "digest", "keep_id", "group_size")
-    single = spark.read.parquet(f"{root}/digests").join(hits, "digest", "left_anti").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    return single.unionByName(grouped).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    is_new = F.col("before").isNull()
+    keep_id = F.when(is_new, F.col("keep_id")).otherwise(F.col("before.id"))
+    grouped = compared.join(groups, ["digest", "other"]).select("doc_id", "digest", keep_id.alias("keep_id"), "group_size", is_new.alias("is_new"))
+    single = spark.read.parquet(own).join(hits, "digest", "left_anti").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("is_new"))
+    found = single.unionByName(grouped).withColumn("kept", F.col("is_new") & F.col("doc_id").eqNullSafe(F.col("keep_id"))).drop("is_new")
+    if state:
+        kept = found.where("kept").select(F.col("doc_id").alias("id"), F.col("digest").alias("of"))
+        stay = docs.select(digest.alias("digest"), "doc_id", bare.alias("bare"))
+        stay.join(kept, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").write.mode("append").parquet(f"{state}/stayed")
+    return found
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
