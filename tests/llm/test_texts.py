@@ -127,6 +127,12 @@ def test_similar_groups(docs, no_docs, texts):
     assert shingle_join.similar_groups(no_docs).count() == 0
 
 
+def test_copies_send_one_set(spark):
+    copies = spark.createDataFrame([(i, "one two three four" if i % 4 else f"made up {i}") for i in range(40)], "doc_id long, text string").repartition(5)
+    marks = np.full(shingle_join.MARKS // 8, 255, dtype=np.uint8)
+    assert shingle_join._node_sets(copies, 3, marks).count() == 11
+
+
 def test_language_model_counts_and_gains(docs, no_docs, texts):
     training = F.col("doc_id") % 5 != 1
     tokens = {i: [*split(t), None] for i, t in texts.items()}

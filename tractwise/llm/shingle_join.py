@@ -79,6 +79,12 @@ def _chosen(size: int, marks: np.ndarray):
     return chosen
 
 
+def _node_sets(texts: DataFrame, size: int, marks: np.ndarray) -> DataFrame:
+    """The shingles of each marked node, once however many copies its text has."""
+    sets = map_batches(texts.select("text"), _chosen(size, marks), "node long, shingles binary")
+    return sets.groupBy("node").agg(F.first("shingles").alias("shingles"))
+
+
 def _linked(percent: int):
     def linked(cell: pa.Table) -> pa.Table:
         """Each set of two chunks with the first one it is connected with."""
@@ -117,7 +123,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     members = members.union(members.select("lead", "lead").distinct())
 
     marks = add_tables(map_batches(members.select("node"), _marked, "table binary"), "uint8", MARKS // 8, np.bitwise_or)
-    sets = map_batches(texts.select("text"), _chosen(size, marks), "node long, shingles binary")
+    sets = _node_sets(texts, size, marks)
     sizes = sized.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
     chunks = members.join(sizes, "node").groupBy("lead").agg((F.floor(F.sum("n") / CHUNK) + 1).cast("int").alias("chunks"))
     own, other = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
