@@ -127,6 +127,16 @@ def test_similar_groups(docs, no_docs, texts):
     assert shingle_join.similar_groups(no_docs).count() == 0
 
 
+def test_similar_texts_go_alone_where_ids_repeat(spark):
+    from tests.llm.conftest import prose
+
+    base, clean = prose(1, 100), prose(2, 100)
+    # Made-up texts: 2 names a near copy and a clean text, 1 two near copies.
+    rows = [(1, base), (1, f"{base} more"), (2, f"{base} again"), (2, clean), (3, f"{clean} too")]
+    kept = shingle_join.drop_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in kept) == [1, 2] and (2, clean) in kept
+
+
 def test_copies_send_one_set(spark):
     copies = spark.createDataFrame([(i, "one two three four" if i % 4 else f"made up {i}") for i in range(40)], "doc_id long, text string").repartition(5)
     marks = np.full(shingle_join.MARKS // 8, 255, dtype=np.uint8)

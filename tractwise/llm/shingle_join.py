@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractwise.llm.components import connected_components
@@ -30,6 +30,11 @@ CHUNK = 2_000_000
 MARKS = 1 << 25
 
 
+def _mark() -> Column:
+    """Tells different texts of one id apart."""
+    return F.xxhash64("text")
+
+
 def _node(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -45,7 +50,7 @@ def _sized(size: int):
     def sized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             nodes, counts = zip(*((node, len(s)) for node, s in _sets(rows, size)), strict=True)
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(counts, pa.int64()), pa.array(nodes, pa.int64())], names=["doc_id", "n_shingles", "node"])
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["mark"], pa.array(counts, pa.int64()), pa.array(nodes, pa.int64())], names=["doc_id", "mark", "n_shingles", "node"])
 
     return sized
 
@@ -97,17 +102,9 @@ def _linked(percent: int):
     return linked
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
-    id reachable over links.
-
-    A-Z is lower-cased; a document's set is its distinct shingles of ``size``
-    words, with fewer words the whole sequence. Two documents link when their
-    sets' Jaccard similarity is at least ``percent`` / 100. Null and empty texts
-    link with nothing. Rows that repeat id and text are one in the graph and stay
-    in the result; null ids never name a group that has another. Other columns
-    are ignored; an empty table gives no rows.
-    """
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document: ``doc_id``, the ``mark`` of its text, ``n_shingles``,
+    ``component_id`` and ``stays``, true for the text that stands for its group."""
     spark, root = docs.sparkSession, scratch_path(docs.sparkSession, "shingle_join")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -115,7 +112,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         return spark.read.parquet(f"{root}/{name}")
 
     texts = docs.select("doc_id", "text")
-    sized = stored(map_batches(texts, _sized(size), "doc_id long, n_shingles long, node long"), "sized")
+    sized = stored(map_batches(texts.withColumn("mark", _mark()), _sized(size), "doc_id long, mark long, n_shingles long, node long"), "sized")
     keys = map_batches(texts, _keyed(size, percent), "key long, node long")
     lead = F.min("node").over(Window.partitionBy("key"))
     followers = keys.withColumn("lead", lead).where("node != lead").select("lead", "node").distinct()
@@ -133,18 +130,36 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     components = connected_components(stored(links, "links")).withColumnRenamed("component", "label")
     labelled = sizes.join(components, "node", "left").select("node", "first_id", F.coalesce("label", "node").alias("label"))
-    named = labelled.join(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")), "label").select("node", "component_id")
-    return sized.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Different texts can share an id, so a group is known by its label and led by one node.
+    head = F.min(F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "node")).alias("head")
+    named = labelled.join(labelled.groupBy("label").agg(head), "label").select("node", F.col("head.first_id").alias("component_id"), (F.col("node") == F.col("head.node")).alias("leads"))
+    stays = F.col("node").isNull() | (F.col("leads") & F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return sized.join(named, "node", "left").select("doc_id", "mark", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), stays.alias("stays"))
+
+
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
+    id reachable over links.
+
+    A-Z is lower-cased; a document's set is its distinct shingles of ``size``
+    words, with fewer words the whole sequence. Two documents link when their
+    sets' Jaccard similarity is at least ``percent`` / 100. Null and empty texts
+    link with nothing. Rows that repeat id and text are one in the graph and stay
+    in the result; null ids never name a group that has another. Other columns
+    are ignored; an empty table gives no rows.
+    """
+    return _grouped(docs, size, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of similar ones, that with the
-    smallest id. Rows with a null id stay."""
-    path = scratch_path(docs.sparkSession, "similar")
-    similar_groups(docs, size, percent).where("doc_id != component_id").select("doc_id").distinct().write.parquet(path)
+    smallest id. Rows with a null id stay. Different texts that share an id are
+    judged each by itself."""
+    path, keys = scratch_path(docs.sparkSession, "similar"), ["doc_id", "__mark"]
+    _grouped(docs, size, percent).where("not stays and doc_id is not null").select("doc_id", F.col("mark").alias("__mark")).distinct().write.parquet(path)
     dropped = docs.sparkSession.read.parquet(path)
-    some, others = split_by_marks(docs, dropped, "doc_id")
-    return some.join(dropped, "doc_id", "left_anti").select(docs.columns).union(others)
+    some, others = split_by_marks(docs.withColumn("__mark", _mark()), dropped, *keys)
+    return some.join(dropped, keys, "left_anti").unionByName(others).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
