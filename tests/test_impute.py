@@ -33,3 +33,11 @@ def test_every_spine_row_gets_a_value(spark, odd):
     assert out.count() == spark.read.parquet(f"{odd}/geographies.parquet").count()
     assert out.where(F.col("median_household_income").isNull()).count() == 0
     assert out.where(~F.col("imputed") & (F.col("median_household_income") != F.col("reported_median_household_income"))).count() == 0
+
+
+def test_predictions_go_beyond_the_published_range(spark):
+    # Made-up geographies whose median is twice their per-capita income.
+    rows = [(f"g{i}", "140", 2.0 * x if i else None, float(x)) for i, x in enumerate([900_000, *range(20_000, 120_000, 1000)])]
+    frame = spark.createDataFrame(rows, f"geo_id string, sumlevel string, {I.TARGET} double, per_capita_income double")
+    model = I.fit_income_model(frame, ["per_capita_income"])
+    assert I.predict_income(model, frame).where("imputed").first()["median_household_income"] > 250_001

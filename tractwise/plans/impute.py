@@ -10,7 +10,8 @@ jobs:
   training medians (``Imputer``, approximate quantiles) plus the summary level
   one-hot encoded;
 * model: linear regression on log income (income is right-skewed); the
-  prediction is transformed back and clipped to the survey's published range.
+  prediction is transformed back and returned as it is, so that one far outside
+  of the survey's published range shows.
 
 Output: one row per spine geography with the reported value, the prediction,
 whether the reported value is missing, and the value to use
@@ -48,8 +49,6 @@ FEATURES: tuple[str, ...] = (
     "no_vehicle_households_rate",
     "social_security_income_rate",
 )
-# Published medians are bottom- and top-coded.
-INCOME_FLOOR, INCOME_CEILING = 2499.0, 250001.0
 
 
 def income_frame(cells: DataFrame, geographies: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -86,12 +85,12 @@ def fit_income_model(frame: DataFrame, features: Sequence[str] = FEATURES) -> Pi
 
 def predict_income(model: PipelineModel, frame: DataFrame) -> DataFrame:
     scored = model.transform(_prepared(frame))
-    predicted = F.least(F.greatest(F.exp("prediction"), F.lit(INCOME_FLOOR)), F.lit(INCOME_CEILING))
+    predicted = F.exp("prediction")
     return scored.select(
         "geo_id",
         "sumlevel",
         F.col(TARGET).alias("reported_median_household_income"),
-        predicted.cast("double").alias("predicted_median_household_income"),
+        predicted.alias("predicted_median_household_income"),
         F.col(TARGET).isNull().alias("imputed"),
         F.coalesce(F.col(TARGET), predicted).cast("double").alias("median_household_income"),
     )
