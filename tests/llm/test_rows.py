@@ -61,6 +61,20 @@ def test_search_equals_brute_force(spark):
     assert pivot_search.top_k(rows.limit(0), F.lit(True), 5).count() == 0
 
 
+def test_search_stops_at_the_first_bound_out_of_reach():
+    # Half of all bounds pass what the first batch finds, few what the second does.
+    bound = np.arange(8000, 0, -1.0)
+    scores = np.where(np.arange(8000) == pivot_search.FIRST + 5, 7000.0, 4000.0)
+    seen: list[int] = []
+
+    def evaluate(batch: np.ndarray) -> float:
+        seen.extend(batch.tolist())
+        return scores[seen].max()
+
+    assert pivot_search.in_bound_order(bound, evaluate) == len(seen) == 1001
+    assert seen == list(range(1001))
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (-5, 3)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -2,12 +2,14 @@
 
 Each vector's distances to a few pivots are known before the search. By the
 triangle inequality they bound its distance to a query from below, and so its
-inner product from above. The candidates with the best bounds are evaluated
-first; those whose bound can't reach the k-th best score are never evaluated.
+inner product from above. Candidates are evaluated in the order of their bounds,
+until the next bound can't reach the k-th best score any more.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +21,7 @@ from tractwise.llm.workers import ship_package
 PIVOTS, PIVOT_SAMPLE = 32, 1024
 #: Rows of a block of candidates and of a block of queries; a task holds one of each.
 CANDIDATE_BLOCK, QUERY_BLOCK = 1 << 14, 1 << 12
-#: Candidates evaluated first, and queries whose bounds are in memory at a time.
+#: Candidates in the first batch, each next one has twice as many, and queries whose bounds are in memory at a time.
 FIRST, STEP = 256, 64
 
 HIT_SCHEMA = "query_id long, vec_id long, score long"
@@ -63,6 +65,22 @@ def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 0))
 
 
+def in_bound_order(bound: np.ndarray, evaluate: Callable[[np.ndarray], float]) -> int:
+    """Evaluate candidates in batches, those with the highest bounds first.
+
+    ``evaluate`` takes the places of a batch and returns the score that others now
+    have to reach. Ends when no bound left reaches it; returns how many were evaluated.
+    """
+    order = np.argsort(-bound)
+    falling = -bound[order]
+    done, size, reach = 0, FIRST, -np.inf
+    while done < (end := int(np.searchsorted(falling, -reach, side="right"))):
+        batch = order[done : min(end, done + size)]
+        reach = evaluate(batch)
+        done, size = done + len(batch), 2 * size
+    return done
+
+
 def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best candidates of every query: query ids, candidate ids and scores.
 
@@ -94,23 +112,16 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
             np.maximum(apart, np.abs(own[:, None] - others), out=apart)
         bounds = (q_norms[rows, None] + norms - apart**2) / 2
         bounds += 1e-9 * (q_norms[rows, None] + norms) + 1e-6  # rounding must not lose a candidate
-        left = []
         for i, bound in zip(rows, bounds, strict=True):
-            first = np.argpartition(-bound, FIRST)[:FIRST] if len(x) > FIRST else np.arange(len(x))
-            at, scores = best(i, first, x[first] @ q[i])
-            reach = scores[-1] if len(scores) == k else -np.inf
-            rest = np.flatnonzero(bound >= reach)
-            if len(x) <= FIRST or len(rest) <= FIRST and np.isin(rest, first).all():
-                found.append((np.full(len(at), query_ids[i]), ids[at], scores))
-            elif len(rest) < len(x) // 4:
-                at, scores = best(i, rest, x[rest] @ q[i])
-                found.append((np.full(len(at), query_ids[i]), ids[at], scores))
-            else:
-                left.append(i)
-        if left:  # bounds that spare little: these queries are evaluated together
-            for i, scores in zip(left, q[left] @ x.T, strict=True):
-                at, scores = best(i, np.arange(len(x)), scores)
-                found.append((np.full(len(at), query_ids[i]), ids[at], scores))
+            at, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=kind)
+
+            def evaluate(batch: np.ndarray, i: int = i) -> float:
+                nonlocal at, scores
+                at, scores = best(i, np.append(at, batch), np.append(scores, x[batch] @ q[i]))
+                return float(scores[-1]) if len(scores) == k else -np.inf
+
+            in_bound_order(bound, evaluate)
+            found.append((np.full(len(at), query_ids[i]), ids[at], scores))
     if not found:
         return (np.zeros(0, dtype=np.int64),) * 3
     return tuple(np.concatenate(c).astype(np.int64) for c in zip(*found, strict=True))
