@@ -97,9 +97,11 @@ def test_exact_groups_go_on_with_an_earlier_state(spark, scratch):
     first, second, third = [(1, "a b"), (2, "c"), (3, None)], [(4, "a  b "), (5, "d"), (6, "d"), (7, ""), (2, "c")], [(8, "D"), (9, "d"), (10, "ab")]
     for name, digest in (("own", None), ("clashing", F.lit("same"))):
         found = []
-        for rows in (first, second, third):
-            groups = exact_dedup.exact_groups(spark.createDataFrame(rows, "doc_id long, text string"), digest=digest, state=f"{scratch}/{name}")
+        for batch in ("first", "second", "second", "first", "third"):  # results that got lost are made again
+            docs = spark.createDataFrame({"first": first, "second": second, "third": third}[batch], "doc_id long, text string")
+            groups = exact_dedup.exact_groups(docs, digest=digest, state=f"{scratch}/{name}", batch=batch)
             found.append({r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in groups.collect()})
+        assert found[1] == found.pop(2) and found[0] == found.pop(2)
         assert found == [
             {1: (1, 1, True), 2: (2, 1, True), 3: (3, 1, True)},
             {4: (1, 1, False), 5: (5, 2, True), 6: (5, 2, False), 7: (3, 1, False), 2: (2, 1, False)},

@@ -70,20 +70,21 @@ def stream_representatives(spark: SparkSession, digests: str, state: str) -> Dat
     return seen.groupBy("digest").agg(F.max_by(F.struct("first", "group_size"), "batch").alias("g")).select("digest", "g.*")
 
 
-def _stayed(spark: SparkSession, state: str) -> DataFrame:
-    """Digest, id and text without white space of all rows that earlier runs on ``state`` kept."""
+def _stayed(spark: SparkSession, state: str, batch: str) -> DataFrame:
+    """Digest, id and text without white space of all rows that batches other than ``batch`` kept."""
     schema = "digest string, doc_id bigint, bare string"
-    spark.createDataFrame([], schema).write.mode("append").parquet(f"{state}/stayed")  # so that the folder is there
-    return spark.read.schema(schema).parquet(f"{state}/stayed")
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{state}/stayed/batch=none")  # so that the folder is there
+    return spark.read.schema(f"{schema}, batch string").parquet(f"{state}/stayed").where(F.col("batch") != batch)
 
 
-def exact_groups(docs: DataFrame, digest: Column | None = None, state: str | None = None) -> DataFrame:
+def exact_groups(docs: DataFrame, digest: Column | None = None, state: str | None = None, batch: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``digest``, ``keep_id`` (the row of its group that
 stays), ``group_size`` and ``kept``.
 
     With a ``state`` folder, texts that an earlier run on it has kept are not kept
     again: ``keep_id`` then names the earlier row. ``group_size`` counts rows of
-    ``docs`` alone.
+    ``docs`` alone. Name each run's ``batch`` (letters, digits, ``-`` and ``_``): when its
+    result is lost, run it again under the same name, and it keeps the same rows.
 
     ``digest`` is an expression over ``text``, SHA-256 of the text without white
     space by default. All null and empty texts form one group. Rows that repeat
@@ -91,6 +92,7 @@ stays), ``group_size`` and ``kept``.
     gives no rows.
     """
     spark, root = docs.sparkSession, scratch_path(docs.sparkSession, "exact_dedup")
+    batch = batch or uuid.uuid4().hex
     bare = without_space(F.col("text"))
     digest = F.sha2(bare, 256) if digest is None else digest.cast("string")
     rows = docs.select("doc_id", digest.alias("digest"), F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"), F.input_file_name().alias("file"))
@@ -110,7 +112,7 @@ stays), ``group_size`` and ``kept``.
     other = F.when(F.col("bare") == F.col("first_bare"), F.lit("")).otherwise(F.concat(F.lit("="), "bare"))
     copies = copies.join(firsts, "digest", "left")
     if state:
-        before = _stayed(spark, state).join(hits.select("digest"), "digest", "left_semi").groupBy("digest", "bare").agg(F.struct(F.min("doc_id").alias("id")).alias("before"))
+        before = _stayed(spark, state, batch).join(hits.select("digest"), "digest", "left_semi").groupBy("digest", "bare").agg(F.struct(F.min("doc_id").alias("id")).alias("before"))
         copies = copies.join(before, ["digest", "bare"], "left")
     else:
         copies = copies.withColumn("before", F.lit(None).cast("struct<id: bigint>"))
@@ -125,7 +127,7 @@ stays), ``group_size`` and ``kept``.
     if state:
         kept = found.where("kept").select(F.col("doc_id").alias("id"), F.col("digest").alias("of"))
         stay = docs.select(digest.alias("digest"), "doc_id", bare.alias("bare"))
-        stay.join(kept, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").write.mode("append").parquet(f"{state}/stayed")
+        stay.join(kept, (F.col("digest") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").write.mode("overwrite").parquet(f"{state}/stayed/batch={batch}")
     return found
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable
 
 import numpy as np
@@ -13,6 +14,19 @@ from tractwise.llm.words import gather
 PORTION = 8_000
 
 
+_kept: weakref.WeakSet[Memo] = weakref.WeakSet()
+_job = ""
+
+
+def start_job(name: str) -> None:
+    """Called by every task: what the tasks of another job remembered is given up."""
+    global _job
+    if name != _job:
+        _job = name
+        for memo in _kept:
+            memo.clear()
+
+
 class Memo:
     """Runs of numbers per distinct word, made once by ``make`` and kept.
 
@@ -25,6 +39,7 @@ class Memo:
     def __init__(self, make: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
         self.make, self.limit = make, limit
         self.clear()
+        _kept.add(self)
 
     def clear(self) -> None:
         self.places: dict[bytes, int] = {}

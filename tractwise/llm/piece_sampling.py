@@ -14,7 +14,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tractwise.llm.memo import Memo
 from tractwise.llm.words import distinct, flat, gather, mix64, slices
@@ -221,6 +222,7 @@ def _encoded(path: str, sharpness: float, seed: int):
         own = sampler(path, sharpness)
         for rows in slices(batches, "text", SLICE_BYTES):
             keys = pc.fill_null(rows["doc_id"], -1).to_numpy(zero_copy_only=False).astype(np.int64) ^ np.int64(seed)
+            keys ^= mix64(rows["repeat"].to_numpy().astype(np.uint64)).view(np.int64)  # 0 for 0
             ids, bounds = own.encode(rows["text"], keys)
             same = pc.equal(own.decode(ids, bounds), pc.fill_null(rows["text"], "").cast(pa.large_string()))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
@@ -229,15 +231,17 @@ def _encoded(path: str, sharpness: float, seed: int):
     return encode
 
 
-def encode_pieces(docs: DataFrame, model: str, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, sharpness: float = 1.0, seed: int = 0, repeat: Column | None = None) -> DataFrame:
     """Per document: ``doc_id``, sampled piece ``ids``, ``n_pieces``, and whether
     decoding them gives back the text byte by byte (``lossless``).
 
     Null and empty texts have no pieces and decode to an empty text. Rows that
-    repeat id and text are cut alike; rows with a null id share one key; other
-    columns are ignored; an empty table gives no rows.
+    repeat id and text are cut alike, unless ``repeat``, a whole number from 0 on,
+    tells them apart; rows with a null id share one key; other columns are ignored;
+    an empty table gives no rows.
     """
-    return map_batches(docs.select("doc_id", "text"), _encoded(model, sharpness, seed), SCHEMA)
+    rows = docs.select("doc_id", "text", (F.lit(0) if repeat is None else repeat).cast("long").alias("repeat"))
+    return map_batches(rows, _encoded(model, sharpness, seed), SCHEMA)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:

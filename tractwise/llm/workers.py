@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import tractwise
+from tractwise.llm.memo import start_job
 
 #: Tasks that add up tables before the last one does.
 ADDERS = 16
@@ -35,8 +36,10 @@ def map_batches(df: DataFrame, fn: Callable[[Iterable[pa.RecordBatch]], Iterator
     """``df.mapInArrow`` for functions of this package. After a task, its worker
     gives back the memory that Arrow would keep for the next one."""
     ship_package(df.sparkSession)
+    name = f"{fn.__module__}.{fn.__qualname__}"
 
     def mapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_job(name)
         yield from fn(batches)
         pa.default_memory_pool().release_unused()
 
