@@ -49,9 +49,9 @@ def of_tables(cells: DataFrame, tables: Iterable[str]) -> DataFrame:
     return with_table_id(cells.where(F.col("src_file_name").isin(*[r["src_file_name"] for r in names.collect()])))
 
 
-def latest_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]]) -> DataFrame:
+def latest_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]], margins: bool = False) -> DataFrame:
     """Per (geo_id, table_id, line): the latest landing that carries the line
-    (``line_landed_at``) and the estimate it carries (``value``).
+    (``line_landed_at``), the estimate it carries (``value``) and, if wanted, its ``margin``.
 
     Lines that no formula needs become one NULL line: they still tell when the
     table's latest block landed. Partial aggregation collapses them and repeated
@@ -60,28 +60,30 @@ def latest_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]]) ->
     """
     lines = sorted({ln for ls in needed.values() for ln in ls})
     line = F.when(F.col("line").isin(*lines), F.col("line")).alias("line")
-    rows = of_tables(cells, needed).select("geo_id", "table_id", line, "landed_at", parse_number("estimate").alias("value"), "src_file_name")
+    values = {"value": parse_number("estimate"), **({"margin": parse_number("margin")} if margins else {})}
+    rows = of_tables(cells, needed).select("geo_id", "table_id", line, "landed_at", *(v.alias(name) for name, v in values.items()), "src_file_name")
     return rows.groupBy("geo_id", "table_id", "line").agg(
         F.max("landed_at").alias("line_landed_at"),
-        F.max_by("value", F.struct("landed_at", "src_file_name")).alias("value"),
+        *(F.max_by(name, F.struct("landed_at", "src_file_name")).alias(name) for name in values),
     )
 
 
-def current_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]], key: str = "geo_id") -> DataFrame:
-    """Long current values of the requested cells: (key, cell, value).
+def current_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]], key: str = "geo_id", margins: bool = False) -> DataFrame:
+    """Long current values of the requested cells: (key, cell, value), and ``margin`` if wanted.
 
     ``cell`` is the wide column name (``B17001_E002``). Rows are hash
     partitioned by ``key``, and each geography holds at most one row per
     requested cell, so later per-geography steps need no further shuffle.
     """
-    per_line = latest_line_values(cells, needed).repartition(key)
+    per_line = latest_line_values(cells, needed, margins).repartition(key)
     # The latest block of a table is its latest landing over all its lines;
     # a line is current when its own latest landing equals that.
     w = Window.partitionBy(key, "table_id")
     current = F.col("line_landed_at") == F.max("line_landed_at").over(w)
     number = F.col("line").cast("string")
     cell = F.concat("table_id", F.lit("_E"), F.when(F.col("line") < 1000, F.lpad(number, 3, "0")).otherwise(number))
-    return per_line.select(F.col(key), cell.alias("cell"), F.when(current, F.col("value")).alias("value"))
+    values = ("value", "margin") if margins else ("value",)
+    return per_line.select(F.col(key), cell.alias("cell"), *(F.when(current, F.col(v)).alias(v) for v in values))
 
 
 def cell_matrix(
