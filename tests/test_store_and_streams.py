@@ -17,6 +17,7 @@ from tractwise.catalog.scores import SCORES
 from tractwise.operators.cells import cell_matrix, current_cells, quarantine_rows
 from tractwise.plans import cells as C
 from tractwise.plans import profile as P
+from tractwise.sinks import standing
 from tractwise.streaming import landing as L
 
 from .conftest import duck
@@ -102,15 +103,57 @@ def test_merges_leave_stored_files_alone_and_survive_stops(spark, scratch):
     old = spark.createDataFrame([(g, "a-b01003.dat", 1, "5", None, early) for g in "GH"], L.CELL_SCHEMA)
     new = spark.createDataFrame([("G", "a-b01003.dat", 1, "6", None, late)], L.CELL_SCHEMA)
     store = Path(scratch) / "store"
-    (store / "batch=0" / "_temporary").mkdir(parents=True)  # what a stop in the first batch leaves
+    (store / "part=0" / "_temporary").mkdir(parents=True)  # what a stop in the first batch leaves
     C.merge_cells(old, str(store), "0")
     before = {f: f.stat().st_mtime_ns for f in store.rglob("*.parquet")}
     for _ in range(2):  # the second run repeats a batch that had stopped before it was marked as done
         C.merge_cells(new, str(store), "1")
         assert {r.geo_id: r.estimate for r in C.read_store(spark, str(store)).collect()} == {"G": 6, "H": 5}
     assert all(f.stat().st_mtime_ns == t for f, t in before.items())
-    C.compact_cells(spark, str(store), f"{scratch}/compact")
-    assert C.stored_rows(spark, f"{scratch}/compact").count() == 2
+
+
+def test_compaction_while_others_read_and_merge(spark, scratch, monkeypatch):
+    times = [dt.datetime(2025, 1, day) for day in (1, 2, 3)]
+    store = f"{scratch}/store"
+
+    def merge(day: int, batch: str) -> None:
+        rows = [(g, "a-b01003.dat", 1, str(day), None, times[day]) for g in "GH"[: 2 - day % 2]]
+        C.merge_cells(spark.createDataFrame(rows, L.CELL_SCHEMA), store, batch)
+
+    def current() -> dict:
+        return {r.geo_id: r.estimate for r in C.read_store(spark, store).collect()}
+
+    merge(0, "0")
+    merge(1, "1")
+    reader = C.read_store(spark, store)
+    publish = standing._publish
+
+    def after_another_merge(*args) -> None:
+        """A batch lands just before the compacted part would appear."""
+        monkeypatch.setattr(standing, "_publish", publish)
+        merge(2, "2")
+        publish(*args)
+
+    monkeypatch.setattr(standing, "_publish", after_another_merge)
+    C.compact_cells(spark, store)
+    assert current() == {"G": 2, "H": 2} and C.stored_rows(spark, store).count() == 4
+    assert {r.geo_id: r.estimate for r in reader.collect()} == {"G": 1, "H": 0}  # started before, still whole
+    merge(1, "1")  # a stream that starts again repeats its last batch
+    C.compact_cells(spark, store)
+    assert current() == {"G": 2, "H": 2} and C.stored_rows(spark, store).count() == 2
+    assert len(standing.unlisted_parts(spark, store)) == 5
+
+
+def test_a_batch_reads_only_its_geographies_groups(spark, scratch):
+    rows = [(f"G{k}", "a-b01003.dat", 1, str(k), None, dt.datetime(2025, 1, 1)) for k in range(500)]
+    cells, store = spark.createDataFrame(rows, L.CELL_SCHEMA), f"{scratch}/store"
+    C.merge_cells(cells, store, "0", by="geo_group")
+    touched, found = L.cells_of_batch(cells.where("geo_id in ('G7', 'G8')"), store)
+    assert sorted((r.geo_id, r.estimate) for r in found.collect()) == [("G7", 7), ("G8", 8)] and touched.count() == 2
+    scan = next(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line)
+    groups = {r[0] for r in cells.where("geo_id in ('G7', 'G8')").select(C.geo_group()).collect()}
+    assert "geo_group" in scan.split("PartitionFilters: ")[1].split("]")[0]
+    assert C.stored_rows(spark, store, sorted(groups)).count() < 50
 
 
 def test_streams_read_a_table_in_parts_in_any_time_zone(spark, sf0001, scratch):
