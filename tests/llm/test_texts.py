@@ -228,6 +228,42 @@ def test_every_license_name_alone(spark):
         assert {label} == {f["label"] for f in row["findings"] if f["priority"] or f["label"] == label}, text
 
 
+def test_ordinary_sentences_name_no_license(spark):
+    # Made-up sentences with words that licenses are named after.
+    texts = [
+        "The plan is available under the general public health plan.",
+        "Bring your driving license. Ruby was already there.",
+        "Our license free public domain photos",
+        "Published under the open software project of the university",
+        "She took her license, python in hand, to the artistic director.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: [f["label"] for f in r["findings"]] for r in license_scan.scan_licenses(docs).collect()} == dict.fromkeys(range(5), [])
+
+
+def test_license_places_equal_brute_force(spark, docs, texts):
+    # Made-up texts full of base phrases, beyond ASCII as well.
+    texts = {**texts, 900: "Cc-By-NC under the MIT license\u00a0 apache LICENSE version 2.0, cc by nc by nc cc by nc", 901: "é under the mit license " * 300}
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    for row in license_scan.scan_licenses(df).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[row["doc_id"]] or "").translate(LOWER))
+        expected = [(label, i, len(p.split())) for p, label in phrases.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+        assert row["n_words"] == len(words)
+        assert sorted((f["label"], f["first_word"], f["n_words"]) for f in row["findings"] if f["priority"] == 0) == sorted(expected)
+
+
+def test_license_scan_takes_time_in_proportion():
+    import time
+
+    took = []
+    for n in (10_000, 100_000):
+        text, start = "released under the mit license " * n, time.perf_counter()
+        assert len(license_scan.findings(text.strip(), {"mit", "license", "under", "the"})) >= n
+        took.append(time.perf_counter() - start)
+    assert took[1] < 40 * took[0]
+
+
 def test_quality_learns_and_handles_odd_rows(spark, docs, no_docs):
     from tests.llm.conftest import prose
 

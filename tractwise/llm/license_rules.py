@@ -138,6 +138,14 @@ STATEMENTS = (
     ("license {name}", 3, 0.7),
     ("licence {name}", 3, 0.7),
 )
+#: Words of license names that ordinary sentences have as well. A name of such words
+#: alone counts only with the word license after it.
+ORDINARY = frozenset(
+    "academic and apple artistic assurance attribution beer blue boost business commercial common community data database dedication development distribution document documentation "
+    "domain eclipse educational elastic european font foundation four free general generic group historical independent international internet latex lesser library model modified new no "
+    "notice oak of old one open original perl permission permissive php project public python q reciprocal revised ruby server side simplified software source style systems the three two "
+    "unicode union universal university vim ware zero".split()
+)
 #: Licenses whose names stand for them without a statement around them. A name that
 #: has the word license in it does so for all.
 BARE_NAMES = frozenset(
@@ -196,11 +204,16 @@ def rules() -> list[Rule]:
     out = [rule(label, phrase, 0, 1.0) for phrase, label in BASE_PHRASES.items()]
     for label, names in LICENSES.items():
         for name in names:
-            out += [rule(label, pattern.format(name=name), priority, confidence) for pattern, priority, confidence in STATEMENTS]
+            ordinary = needed_words(name) <= ORDINARY
+            for pattern, priority, confidence in STATEMENTS:
+                if not ordinary:
+                    out.append(rule(label, pattern.format(name=name), priority, confidence))
+                elif priority < 3:
+                    out.append(rule(label, pattern.replace(f"(?: {_L})?", f" {_L}").format(name=name), priority, confidence))
             if f" {_L}" in name:
                 out.append(rule(label, name, 2, 0.9))
             elif " of (?:the )?" in name:
                 out.append(rule(label, f"{name}(?: {_L})?", 2, 0.9))
-            elif label in BARE_NAMES:
+            elif label in BARE_NAMES and not ordinary:
                 out.append(rule(label, name, 4, 0.6))
     return out + [rule(label, body, 1, 0.95) for label, body in BODIES.items()]

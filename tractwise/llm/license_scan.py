@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -42,15 +43,21 @@ def findings(text: str, keywords: set[str]) -> list[dict]:
     inside a stronger one, or inside an equally strong longer one, is dropped;
     base phrases always stay.
     """
-    hits = []
+    hits = set()
     for rule in _tried(keywords):
         for m in rule.pattern.finditer(text):
-            hits.append((rule.priority, m.start() - m.end(), m.start(), m.end(), rule.label, rule.confidence))
-    kept: list[tuple] = []
-    for hit in sorted(set(hits)):
-        if hit[0] == 0 or not any(k[2] <= hit[2] and hit[3] <= k[3] for k in kept):
+            hits.add((rule.priority, m.start() - m.end(), m.start(), m.end(), rule.label, rule.confidence))
+    # From left to right, longer ones first: a match lies inside another if an earlier one of its strength or more reaches its end.
+    reach, kept = [0] * (max((h[0] for h in hits), default=0) + 1), []
+    for hit in sorted(hits, key=lambda h: (h[2], h[1], h[0], h[4], h[5])):
+        priority, end = hit[0], hit[3]
+        if priority == 0 or max(reach[: priority + 1]) < end:
             kept.append(hit)
-    return [{"label": label, "first_word": text.count(" ", 0, start), "n_words": text.count(" ", start, end) + 1, "priority": priority, "confidence": confidence} for priority, _, start, end, label, confidence in kept]
+        reach[priority] = max(reach[priority], end)
+    kept.sort()
+    spaces = np.array([m.start() for m in re.finditer(" ", text)] if kept else [], dtype=np.int64)
+    first, last = (np.searchsorted(spaces, [hit[side] for hit in kept]).tolist() for side in (2, 3))
+    return [{"label": hit[4], "first_word": a, "n_words": b - a + 1, "priority": hit[0], "confidence": hit[5]} for hit, a, b in zip(kept, first, last, strict=True)]
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
