@@ -161,12 +161,42 @@ def test_language_model_counts_and_gains(docs, no_docs, texts):
     assert language_model.score_texts(no_docs, training).count() == 0
 
 
-def test_class_probabilities_sum_to_one():
-    table = np.zeros((language_model.CONTEXTS, language_model.CLASSES), dtype=np.int64)
-    table[5, 7], table[5, 8], table[6, 9] = 90, 10, 50
-    chances = np.exp(language_model.train(table))
-    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
-    assert 0.75 < chances[5, 7] < 0.97 and chances[6, 9] > 0.8
+def test_vocabulary_grows_with_the_corpus():
+    rng = np.random.default_rng(3)
+    for n in (10, 3000):
+        hashes = np.append(rng.integers(-(2**62), 2**62, n), language_model.END_HASH)
+        counts = np.append(rng.integers(1, 50, n), 1)
+        classes = np.bincount(hashes % language_model.CLASSES, counts, language_model.CLASSES)
+        found = language_model.Vocabulary.of(hashes, counts, classes)
+        assert len(found.hashes) == n + 1 and found.counts.sum() == counts.sum()
+        vectors, units = found.find(np.append(hashes, 12345))
+        assert len(set(vectors[:-1])) == n + 1 and vectors[-1] > n
+        assert len(set(units)) > min(n, language_model.OWN_UNITS) and units[n] == 0  # the end
+
+
+def test_unit_probabilities_sum_to_one_and_follow_the_words():
+    ids = np.append(np.arange(40), language_model.END_HASH)
+    vocabulary = language_model.Vocabulary.of(ids, np.full(41, 100), np.bincount(ids % language_model.CLASSES, np.full(41, 100), language_model.CLASSES))
+    trainer = language_model.Trainer(language_model.Weights.first(vocabulary), vocabulary, 0.1)
+    rng = np.random.default_rng(1)
+    for _ in range(300):  # each word is followed by the next one
+        word = rng.integers(0, 39, 500)
+        vector, unit = vocabulary.find(word), vocabulary.find(word + 1)[1]
+        trainer.learn(vocabulary.find(np.maximum(word - 1, 0))[0], vector[0], unit)
+    n = len(vocabulary.counts)
+    at = np.full(n, vocabulary.find(np.array([7]))[0][0])
+    chances = np.exp(language_model.unit_logs(trainer.weights, at - 1, at, np.arange(n)))
+    assert np.isclose(chances.sum(), 1, atol=1e-4) and chances[vocabulary.find(np.array([8]))[1][0]] > 0.6
+
+
+def test_swapped_words_of_one_ending_lose(spark):
+    # Made-up sentences; the second pair has the same words in each other's places.
+    learned = ["salt water boils before supper", "other letter copper matter paper"]
+    swapped = ["salt paper boils before matter", "other letter copper supper water"]
+    rows = [(k, learned[k % 2]) for k in range(30_000)] + [(-1 - k, t) for k, t in enumerate(swapped)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, F.col("doc_id") >= 0).where("doc_id < 2").collect()}
+    assert min(score[0], score[1]) > max(score[-1], score[-2]) + 1
 
 
 def test_license_findings(spark):

@@ -1,48 +1,94 @@
-"""Score texts with a log-bilinear language model over word classes.
-
-A word's probability is that of its class after the two classes before it,
-times the word's share of its class. The log-bilinear model predicts the class:
-a linear map of the two context vectors is compared with each class's own vector.
-It is trained with noise-contrastive estimation on how often each class followed
-each context in all training texts, and normalised in one batched matrix product.
-Word counts are exact: common words' counts travel to the tasks, and rare words
-meet theirs in a join.
+"""Score texts with a log-bilinear language model of word vectors.
+
+Every frequent word has a vector of its own. Linear maps of the two words before a
+token give a predicted vector, which is compared with those of all units: the most
+frequent words, each a unit, and classes of rarer ones, within which a word has its
+share of the class. Tasks train on all training texts with noise-contrastive
+estimation, starting from the same vectors, and their results are averaged by how
+often each task met a word. Scores are normalised over all units, in batched matrix
+products. Word counts are exact: common words' counts travel to the tasks, and rare
+words meet theirs in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.llm.words import Words, flat, hash_pieces, hash_words, slices, words
+from tractwise.llm.words import Words, hash_words, slices, words
 from tractwise.llm.workers import add_tables, map_batches
 from tractwise.session import scratch_path
 
-#: Classes: words of up to three bytes by hash, longer ones by their last two bytes, and the text's end.
-SHORT, CLASSES = 48, 96
-END = CLASSES - 1
-#: A context is two classes; this one stands before a text's first word.
-START = CLASSES
-CONTEXTS = (CLASSES + 1) ** 2
 END_HASH = np.int64(0x5EED0E4D)
 #: Common words whose counts travel to every task, at most.
 COMMON_WORDS = 1 << 20
-
-
-def word_classes(distinct: pa.Array) -> np.ndarray:
-    data, cuts = flat(distinct)
-    lengths = np.diff(cuts)
-    tail = np.minimum(lengths, np.where(lengths > 3, 2, 3))
-    ends = np.stack([cuts[1:] - tail, cuts[1:]], axis=1).ravel()
-    keep = np.zeros(len(data) + 1, dtype=np.int8)
-    np.add.at(keep, ends[::2], 1)
-    np.add.at(keep, ends[1::2], -1)
-    code = hash_pieces(data[np.cumsum(keep[:-1]) > 0], np.append(0, np.cumsum(tail)))
-    return np.where(lengths > 3, SHORT + code % np.uint64(END - SHORT), code % np.uint64(SHORT)).astype(np.int64)
+#: Words with vectors of their own, at most; the vectors that rarer ones share by hash.
+OWN_VECTORS, SHARED_VECTORS = 1 << 16, 1 << 10
+#: Words that are units of their own, at most; the classes of all others.
+OWN_UNITS, CLASSES = 383, 128
+DIM = 32
+#: Times that all tasks pass over their texts, with an average after each.
+ROUNDS = 1
+#: Tokens and noise units of a training step, and tokens scored at a time.
+STEP, NOISE, SCORED = 2048, 128, 2048
+
+
+class Vocabulary(NamedTuple):
+    """Words by hash, ascending, with each one's unit; the training counts of all units."""
+
+    hashes: np.ndarray
+    units: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, words_: np.ndarray, counts: np.ndarray, class_counts: np.ndarray) -> Vocabulary:
+        """From common words and their counts, and the counts of all words by class.
+        The text's end is always a unit; of equally frequent words the smaller hashes go first."""
+        order = np.lexsort((words_, -counts, words_ != END_HASH))[:OWN_VECTORS]
+        own = order[:OWN_UNITS]
+        units = np.concatenate([np.arange(len(own)), len(own) + words_[order[len(own) :]] % CLASSES])
+        rest = class_counts - np.bincount(words_[own] % CLASSES, counts[own], CLASSES)
+        by_hash = np.argsort(words_[order])
+        return cls(words_[order][by_hash], units[by_hash], np.append(counts[own], rest))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the words' vectors, and their units."""
+        at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+        known = self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), dtype=bool)
+        vector = np.where(known, at, len(self.hashes) + hashes % SHARED_VECTORS)
+        units = self.units[at] if len(self.hashes) else 0
+        return vector, np.where(known, units, len(self.counts) - CLASSES + hashes % CLASSES)
+
+
+class Weights(NamedTuple):
+    """Word vectors, the last one for places before a text; maps of the word two before
+    and one before; vectors and biases of units."""
+
+    words: np.ndarray
+    far: np.ndarray
+    near: np.ndarray
+    units: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def first(cls, vocabulary: Vocabulary) -> Weights:
+        rng = np.random.default_rng(0)
+        n = len(vocabulary.hashes) + SHARED_VECTORS + 1
+        share = (vocabulary.counts + 0.5) / (vocabulary.counts + 0.5).sum()
+        made = rng.normal(0, 0.3, (n, DIM)), np.eye(DIM) * 0.5, np.eye(DIM), np.zeros((len(share), DIM)), np.log(share)
+        return cls(*(w.astype(np.float32) for w in made))
+
+    def joined(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self])
+
+    def parted(self, flat: np.ndarray) -> Weights:
+        ends = np.cumsum([w.size for w in self])
+        return Weights(*(part.reshape(w.shape) for part, w in zip(np.split(flat, ends[:-1]), self, strict=True)))
 
 
 def _with_ends(found: Words, of_word: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,90 +101,129 @@ def _with_ends(found: Words, of_word: np.ndarray, end: int) -> tuple[np.ndarray,
     return out, bounds
 
 
-def contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each token, the number of the two classes before it in its text."""
-    one = np.concatenate([[START], classes[:-1]])
-    one[bounds[:-1]] = START
-    two = np.concatenate([[START], one[:-1]])
-    two[bounds[:-1]] = START
-    return two * (CLASSES + 1) + one
+def tokens(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the vectors of the two words before it and its unit; the texts' bounds."""
+    found = words(texts)
+    vector, unit = vocabulary.find(np.append(hash_words(found.distinct).view(np.int64), END_HASH))
+    own, bounds = _with_ends(found, vector, int(vector[-1]))
+    units, _ = _with_ends(found, unit, int(unit[-1]))
+    start = len(vocabulary.hashes) + SHARED_VECTORS
+    one = np.concatenate([[start], own[:-1]])
+    one[bounds[:-1]] = start
+    two = np.concatenate([[start], one[:-1]])
+    two[bounds[:-1]] = start
+    return two, one, units, bounds
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of this task's words, then its table of classes after contexts."""
-    names = ["word", "class", "n", "table"]
-    table = np.zeros(CONTEXTS * CLASSES, dtype=np.int64)
-    texts, parts = 0, []
-
-    def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hashes, kinds, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
-        order = np.argsort(hashes)
-        heads = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order][:1] ^ 1))
-        return hashes[order][heads], kinds[order][heads], np.add.reduceat(counts[order], heads)
+    """Counts of this task's words and ends."""
+    parts = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))]
 
-    def rows(counts: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*map(pa.array, counts), pa.nulls(len(counts[0]), pa.binary())], names=names)
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        hashes, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        return hashes, np.bincount(place, np.concatenate([p[1] for p in parts]), len(hashes)).astype(np.int64)
 
     for batch in slices(batches, "text"):
         found = words(batch["text"])
-        kinds = word_classes(found.distinct)
-        classes, bounds = _with_ends(found, kinds, END)
-        table += np.bincount(contexts(classes, bounds) * CLASSES + classes, minlength=len(table))
-        texts += batch.num_rows
-        if len(found.distinct):
-            parts.append((hash_words(found.distinct).view(np.int64), kinds, np.bincount(found.index, minlength=len(found.distinct))))
+        hashes = np.append(hash_words(found.distinct).view(np.int64), END_HASH)
+        parts.append((hashes, np.append(np.bincount(found.index, minlength=len(found.distinct)), batch.num_rows)))
         if sum(len(p[0]) for p in parts) > 2_000_000:  # what a task holds stays bounded
             parts = [merged()]
             if len(parts[0][0]) > 1_000_000:
-                yield rows(parts.pop())
+                yield pa.RecordBatch.from_arrays([*map(pa.array, parts.pop())], names=["word", "n"])
     if parts:
-        yield rows(merged())
-    yield pa.RecordBatch.from_arrays([pa.array([int(END_HASH)]), pa.array([END]), pa.array([texts]), pa.array([table.tobytes()], pa.binary())], names=names)
-
-
-def train(table: np.ndarray, dim: int = 32, noise: float = 20, steps: int = 250, rate: float = 0.05, seed: int = 0) -> np.ndarray:
-    """Natural log-probabilities of each class after each context.
-
-    ``table`` has how often each class came there. Noise-contrastive estimation
-    tells these from ``noise`` times as many classes drawn by their overall
-    frequency; the noise enters with its exact expectation.
-    """
-    seen = np.flatnonzero(table.sum(axis=1))
-    total = max(int(table.sum()), 1)
-    real = (table[seen] / total).astype(np.float32)
-    share = ((table.sum(axis=0) + 0.5) / (total + 0.5 * CLASSES)).astype(np.float32)
-    unreal = noise * real.sum(axis=1, keepdims=True) * share
-    rng = np.random.default_rng(seed)
-    two, one = np.divmod(np.arange(CONTEXTS), CLASSES + 1)
-    far, near, own = (rng.normal(0, 0.1, (n, dim)).astype(np.float32) for n in (CLASSES + 1, CLASSES + 1, CLASSES))
-    bias = np.log(share)
-    weights = [far, near, own, bias]
-    moments = [[np.zeros_like(w), np.zeros_like(w)] for w in weights]
-    pick_two, pick_one = (np.eye(CLASSES + 1, dtype=np.float32)[x[seen]] for x in (two, one))
-    for step in range(1, steps + 1 if len(seen) else 1):
-        predicted = far[two[seen]] + near[one[seen]]
-        apart = predicted @ own.T + bias - np.log(noise * share)
-        is_real = 1 / (1 + np.exp(-np.clip(apart, -60, 60)))
-        slope = (real + unreal) * is_real - real
-        back = slope @ own
-        gradients = (pick_two.T @ back, pick_one.T @ back, slope.T @ predicted, slope.sum(axis=0))
-        for w, g, m in zip(weights, gradients, moments, strict=True):
-            m[0] += 0.1 * (g - m[0])
-            m[1] += 0.01 * (g * g - m[1])
-            w -= rate * (1 - step / (steps + 1)) * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-9)
-    scores = (far[two] + near[one]) @ own.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def _scored(logs: np.ndarray, common: np.ndarray, common_logs: np.ndarray):
-    """``logs``: per context and class; ``common``: sorted hashes of common words."""
+        yield pa.RecordBatch.from_arrays([*map(pa.array, merged())], names=["word", "n"])
+
+
+class Trainer:
+    """Noise-contrastive steps from ``weights`` on. Each row's steps shrink with the
+    gradients that it has met."""
+
+    def __init__(self, weights: Weights, vocabulary: Vocabulary, rate: float):
+        self.weights = Weights(*(w.copy() for w in weights))
+        self.met = [np.full(len(w), 1e-3, dtype=np.float32) for w in weights]
+        self.uses = [np.zeros(len(w), dtype=np.float32) for w in weights]
+        share = (vocabulary.counts + 0.5) / (vocabulary.counts + 0.5).sum()
+        self.edges, self.rate = np.cumsum(share), rate
+        self.odds = np.log(NOISE * share).astype(np.float32)
+        self.rng = np.random.default_rng(1)
+
+    def _step(self, which: int, rows: np.ndarray, gradient: np.ndarray) -> None:
+        order = np.argsort(rows, kind="stable")
+        heads = np.flatnonzero(np.diff(rows[order], prepend=-1))
+        at, total = rows[order][heads], np.add.reduceat(gradient[order], heads, axis=0)
+        self.met[which][at] += (total**2).mean(axis=1) if total.ndim > 1 else total**2
+        self.uses[which][at] += np.diff(heads, append=len(rows))
+        scale = self.rate / np.sqrt(self.met[which][at])
+        self.weights[which][at] -= total * (scale[:, None] if total.ndim > 1 else scale)
+
+    def learn(self, two: np.ndarray, one: np.ndarray, unit: np.ndarray) -> None:
+        """One step: real units against units drawn by frequency."""
+        vectors, far, near, units, bias = self.weights
+        noise = np.minimum(np.searchsorted(self.edges, self.rng.random(NOISE)), len(self.edges) - 1)
+        predicted = vectors[two] @ far + vectors[one] @ near
+        real = (predicted * units[unit]).sum(axis=1) + bias[unit] - self.odds[unit]
+        drawn = predicted @ units[noise].T + bias[noise] - self.odds[noise]
+        miss, fooled = -1 / (1 + np.exp(np.clip(real, -30, 30))), 1 / (1 + np.exp(-np.clip(drawn, -30, 30)))
+        back = miss[:, None] * units[unit] + fooled @ units[noise]
+        maps = vectors[two].T @ back, vectors[one].T @ back
+        both = np.concatenate([back @ far.T, back @ near.T])
+        self._step(3, np.concatenate([unit, noise]), np.concatenate([miss[:, None] * predicted, fooled.T @ predicted]))
+        self._step(4, np.concatenate([unit, noise]), np.concatenate([miss, fooled.sum(axis=0)]))
+        self._step(0, np.concatenate([two, one]), both)
+        for which, gradient in zip((1, 2), maps, strict=True):
+            self._step(which, np.arange(DIM), gradient)
+
+
+def _trained(weights: Weights, vocabulary: Vocabulary, rate: float):
+    def trained(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How far each row has moved times its uses in this task, and the uses."""
+        trainer = Trainer(weights, vocabulary, rate)
+        for rows in slices(batches, "text"):
+            two, one, unit, _ = tokens(rows["text"], vocabulary)
+            order = trainer.rng.permutation(len(unit))
+            for k in range(0, len(order), STEP):
+                at = order[k : k + STEP]
+                trainer.learn(two[at], one[at], unit[at])
+        moved = [(new - old) * (uses if new.ndim == 1 else uses[:, None]) for new, old, uses in zip(trainer.weights, weights, trainer.uses, strict=True)]
+        table = np.concatenate([*(m.ravel() for m in moved), *trainer.uses]).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], names=["table"])
+
+    return trained
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary) -> Weights:
+    """Weights from all rows of ``texts``."""
+    weights = Weights.first(vocabulary)
+    size, rows = weights.joined().size, [len(w) for w in weights]
+    for k in range(ROUNDS):
+        moved = add_tables(map_batches(texts, _trained(weights, vocabulary, 0.1 / (k + 1)), "table binary"), "float32", size + sum(rows))
+        uses = np.split(moved[size:], np.cumsum(rows)[:-1])
+        change = weights.parted(moved[:size])
+        weights = Weights(*(w + c / np.maximum(u if w.ndim == 1 else u[:, None], 1) for w, c, u in zip(weights, change, uses, strict=True)))
+    return weights
+
+
+def unit_logs(weights: Weights, two: np.ndarray, one: np.ndarray, unit: np.ndarray) -> np.ndarray:
+    """Natural log-probability of each token's unit among all units."""
+    out = np.zeros(len(unit))
+    for k in range(0, len(unit), SCORED):
+        at = slice(k, k + SCORED)
+        scores = (weights.words[two[at]] @ weights.far + weights.words[one[at]] @ weights.near) @ weights.units.T + weights.bias
+        scores -= scores.max(axis=1, keepdims=True)
+        own = scores[np.arange(len(scores)), unit[at]]
+        out[at] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return out
+
+
+def _scored(weights: Weights, vocabulary: Vocabulary, mass: np.ndarray, common: np.ndarray, common_logs: np.ndarray):
+    """``mass``: log of each unit's words' smoothed counts; ``common``: sorted hashes of common words."""
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             found = words(rows["text"])
-            classes, bounds = _with_ends(found, word_classes(found.distinct), END)
-            model = np.add.reduceat(logs[contexts(classes, bounds), classes].astype(np.float64), bounds[:-1])
+            two, one, unit, bounds = tokens(rows["text"], vocabulary)
+            model = np.add.reduceat(unit_logs(weights, two, one, unit) - mass[unit], bounds[:-1]) / np.log(10)
             hashes = np.append(hash_words(found.distinct).view(np.int64), END_HASH)
             at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
             known = common[at] == hashes if len(common) else np.zeros(len(hashes), dtype=bool)
@@ -164,17 +249,14 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
     other columns are ignored. Words are told apart by a 64-bit hash.
     """
     spark, root = docs.sparkSession, scratch_path(docs.sparkSession, "language_model")
-    map_batches(docs.where(in_training).select("text"), _counted, "word long, class long, n long, table binary").write.parquet(f"{root}/parts")
-    parts = spark.read.parquet(f"{root}/parts")
-    parts.where("n > 0").groupBy("word").agg(F.max("class").alias("class"), F.sum("n").alias("n")).write.parquet(f"{root}/counts")
+    training = docs.where(in_training).select("text")
+    map_batches(training, _counted, "word long, n long").write.parquet(f"{root}/parts")
+    spark.read.parquet(f"{root}/parts").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").write.parquet(f"{root}/counts")
     counts = spark.read.parquet(f"{root}/counts")
 
-    sizes = {r["class"]: r for r in counts.groupBy("class").agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()}
-    train_tokens, vocabulary = sum(r["n"] for r in sizes.values()), sum(r["words"] for r in sizes.values())
-    # Each class has room for one new word, but for the end, which is all of its own.
-    mass = np.array([(sizes[c]["n"] + 0.5 * sizes[c]["words"] if c in sizes else 0) + 0.5 * (c != END or c not in sizes) for c in range(CLASSES)])
-    table = add_tables(parts.where("table is not null").select("table"), "int64", CONTEXTS * CLASSES).reshape(CONTEXTS, CLASSES)
-    logs = ((train(table) - np.log(mass)) / np.log(10)).astype(np.float32)
+    found = {r["class"]: r for r in counts.groupBy(F.pmod("word", F.lit(CLASSES)).alias("class")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()}
+    class_words, class_counts = (np.array([found[c][name] if c in found else 0 for c in range(CLASSES)]) for name in ("words", "n"))
+    train_tokens, vocabulary_size = int(class_counts.sum()), int(class_words.sum())
 
     # Common words are those above a power of two that leaves at most COMMON_WORDS of them.
     power, least, room = F.floor(F.log2("n")), 1 << 62, COMMON_WORDS
@@ -184,10 +266,18 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
             break
         least = 1 << r["power"]
     common = counts.where(F.col("n") >= least).select("word", "n").toArrow().sort_by("word")
-    common_logs = np.log10(common["n"].to_numpy() + 0.5)
+    common_words, common_counts = common["word"].to_numpy(), common["n"].to_numpy()
+    common_logs = np.log10(common_counts + 0.5)
+
+    vocabulary = Vocabulary.of(common_words, common_counts, class_counts)
+    weights = train(training, vocabulary)
+    # A unit's words and their counts; each class has room for one new word besides.
+    own = vocabulary.hashes[vocabulary.units < len(vocabulary.counts) - CLASSES]
+    members = np.append(np.ones(len(own)), class_words - np.bincount(own % CLASSES, minlength=CLASSES) + 1)
+    mass = np.log(vocabulary.counts + 0.5 * members)
 
     schema = "doc_id long, n_tokens long, n_common long, common_logs double, model_logs double, rare array<long>"
-    scored = map_batches(docs.select("doc_id", "text"), _scored(logs, common["word"].to_numpy(), common_logs), schema)
+    scored = map_batches(docs.select("doc_id", "text"), _scored(weights, vocabulary, mass, common_words, common_logs), schema)
     scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{root}/scored")
     scored = spark.read.parquet(f"{root}/scored")
     rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") < least), "word", "left")
@@ -198,7 +288,7 @@ def score_texts(docs: DataFrame, in_training: Column) -> DataFrame:
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (word_logs - F.col("n_tokens") * float(np.log10(train_tokens + 0.5 * (vocabulary + 1)))).alias("base_score"),
+        (word_logs - F.col("n_tokens") * float(np.log10(train_tokens + 0.5 * (vocabulary_size + 1)))).alias("base_score"),
         (word_logs + F.col("model_logs")).alias("score"),
     )
 
