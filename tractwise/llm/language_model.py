@@ -101,9 +101,8 @@ def _with_ends(found: Words, of_word: np.ndarray, end: int) -> tuple[np.ndarray,
     return out, bounds
 
 
-def tokens(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def tokens(found: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token the vectors of the two words before it and its unit; the texts' bounds."""
-    found = words(texts)
     vector, unit = vocabulary.find(np.append(hash_words(found.distinct).view(np.int64), END_HASH))
     own, bounds = _with_ends(found, vector, int(vector[-1]))
     units, _ = _with_ends(found, unit, int(unit[-1]))
@@ -148,12 +147,17 @@ class Trainer:
         self.odds = np.log(NOISE * share).astype(np.float32)
         self.rng = np.random.default_rng(1)
 
-    def _step(self, which: int, rows: np.ndarray, gradient: np.ndarray) -> None:
+    def _step(self, rows: np.ndarray, gradients: dict[int, np.ndarray]) -> None:
+        """Move the weights' ``rows`` by their gradients, which are summed where rows repeat."""
         order = np.argsort(rows, kind="stable")
         heads = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        at, total = rows[order][heads], np.add.reduceat(gradient[order], heads, axis=0)
+        at, uses = rows[order][heads], np.diff(heads, append=len(rows))
+        for which, gradient in gradients.items():
+            self._move(which, at, np.add.reduceat(gradient[order], heads, axis=0), uses)
+
+    def _move(self, which: int, at: np.ndarray | slice, total: np.ndarray, uses: np.ndarray | int) -> None:
         self.met[which][at] += (total**2).mean(axis=1) if total.ndim > 1 else total**2
-        self.uses[which][at] += np.diff(heads, append=len(rows))
+        self.uses[which][at] += uses
         scale = self.rate / np.sqrt(self.met[which][at])
         self.weights[which][at] -= total * (scale[:, None] if total.ndim > 1 else scale)
 
@@ -168,11 +172,10 @@ class Trainer:
         back = miss[:, None] * units[unit] + fooled @ units[noise]
         maps = vectors[two].T @ back, vectors[one].T @ back
         both = np.concatenate([back @ far.T, back @ near.T])
-        self._step(3, np.concatenate([unit, noise]), np.concatenate([miss[:, None] * predicted, fooled.T @ predicted]))
-        self._step(4, np.concatenate([unit, noise]), np.concatenate([miss, fooled.sum(axis=0)]))
-        self._step(0, np.concatenate([two, one]), both)
+        self._step(np.concatenate([unit, noise]), {3: np.concatenate([miss[:, None] * predicted, fooled.T @ predicted]), 4: np.concatenate([miss, fooled.sum(axis=0)])})
+        self._step(np.concatenate([two, one]), {0: both})
         for which, gradient in zip((1, 2), maps, strict=True):
-            self._step(which, np.arange(DIM), gradient)
+            self._move(which, slice(None), gradient, 1)
 
 
 def _trained(weights: Weights, vocabulary: Vocabulary, rate: float):
@@ -180,7 +183,7 @@ def _trained(weights: Weights, vocabulary: Vocabulary, rate: float):
         """How far each row has moved times its uses in this task, and the uses."""
         trainer = Trainer(weights, vocabulary, rate)
         for rows in slices(batches, "text"):
-            two, one, unit, _ = tokens(rows["text"], vocabulary)
+            two, one, unit, _ = tokens(words(rows["text"]), vocabulary)
             order = trainer.rng.permutation(len(unit))
             for k in range(0, len(order), STEP):
                 at = order[k : k + STEP]
@@ -205,14 +208,20 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Weights:
 
 
 def unit_logs(weights: Weights, two: np.ndarray, one: np.ndarray, unit: np.ndarray) -> np.ndarray:
-    """Natural log-probability of each token's unit among all units."""
+    """Natural log-probability of each token's unit among all units. What the same two
+    words predict is worked out once for all places where they stand in a row."""
+    pairs, place = np.unique(two * len(weights.words) + one, return_inverse=True)
+    by_pair = np.argsort(place, kind="stable")
+    ends = np.cumsum(np.bincount(place, minlength=len(pairs)))
+    two, one = np.divmod(pairs, len(weights.words))
     out = np.zeros(len(unit))
-    for k in range(0, len(unit), SCORED):
+    for k in range(0, len(pairs), SCORED):
         at = slice(k, k + SCORED)
         scores = (weights.words[two[at]] @ weights.far + weights.words[one[at]] @ weights.near) @ weights.units.T + weights.bias
         scores -= scores.max(axis=1, keepdims=True)
-        own = scores[np.arange(len(scores)), unit[at]]
-        out[at] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        those = by_pair[ends[k - 1] if k else 0 : ends[min(k + SCORED, len(pairs)) - 1]]
+        own = scores[place[those] - k, unit[those]]
+        out[those] = own - np.log(np.exp(scores, out=scores).sum(axis=1))[place[those] - k]
     return out
 
 
@@ -222,7 +231,7 @@ def _scored(weights: Weights, vocabulary: Vocabulary, mass: np.ndarray, common:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             found = words(rows["text"])
-            two, one, unit, bounds = tokens(rows["text"], vocabulary)
+            two, one, unit, bounds = tokens(found, vocabulary)
             model = np.add.reduceat(unit_logs(weights, two, one, unit) - mass[unit], bounds[:-1]) / np.log(10)
             hashes = np.append(hash_words(found.distinct).view(np.int64), END_HASH)
             at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
