@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tractwise.llm import components, pivot_search, shuffle_shards, source_mix
+from tractwise.llm import components, pivot_search, shuffle_shards, source_mix, workers
 
 
 def test_permutation_is_one_to_one_and_invertible():
@@ -31,7 +31,7 @@ def test_shards_are_even_gapless_and_repeatable(docs, no_docs):
 def test_mix_comes_near_its_targets(spark, no_docs):
     sizes = {"a": 4000, "b": 100, "c": 900, None: 300}
     # Made-up sources of ten-word documents; one source holds most of them.
-    rows = [(hash((s, k)) % 10**12, s, "w " * 10, -1) for s, n in sizes.items() for k in range(n // 10)]
+    rows = [(1000 * i + k, s, "w " * 10, -1) for i, (s, n) in enumerate(sizes.items()) for k in range(n // 10)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size int")
     mix = source_mix.mix_sources(docs)
     found = {r["source"]: r for r in mix.groupBy("source").agg(F.first("target").alias("target"), F.first("source_size").alias("size"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("copies").alias("most")).collect()}
@@ -79,3 +79,12 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (-5, 3)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 10 for i in range(10, 41)} | {i: 100 for i in range(100, 150)} | {-5: -5, 3: -5}
+
+
+def test_tables_are_added_in_rounds(spark, monkeypatch):
+    monkeypatch.setattr(workers, "ADDED", 3)
+    rows = [(np.array([k, 1 << k % 5], dtype="int64").tobytes(),) for k in range(40)]
+    tables = spark.createDataFrame(rows, "table binary").repartition(20)
+    assert workers.add_tables(tables, "int64", 2).tolist() == [780, 8 * 31]
+    assert workers.add_tables(tables, "int64", 2, np.bitwise_or).tolist() == [63, 31]
+    assert workers.add_tables(tables.limit(0), "int64", 2).tolist() == [0, 0]

@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 import tractwise
 from tractwise.llm.memo import start_job
+from tractwise.session import scratch_path
 
-#: Tasks that add up tables before the last one does.
-ADDERS = 16
+#: Tables that a task adds up, about.
+ADDED = 64
 
 _shipped: weakref.WeakSet = weakref.WeakSet()
 
@@ -49,10 +50,10 @@ def map_batches(df: DataFrame, fn: Callable[[Iterable[pa.RecordBatch]], Iterator
 def add_tables(tables: DataFrame, dtype: str, size: int, combine: np.ufunc = np.add) -> np.ndarray:
     """The element-wise sum, or another combination, of all arrays in the binary column ``table``.
 
-    Every array has ``size`` numbers, so a task holds one sum, whatever the
-    number of rows. Sums are formed in two steps: the last one gets at most
-    ``ADDERS`` arrays.
+    Every array has ``size`` numbers. Sums are formed in rounds, each written to the
+    shared folder: a task adds some ``ADDED`` arrays one by one, until one is left.
     """
+    spark, root = tables.sparkSession, scratch_path(tables.sparkSession, "sums")
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=dtype)
@@ -61,6 +62,10 @@ def add_tables(tables: DataFrame, dtype: str, size: int, combine: np.ufunc = np.
                 combine(total, np.frombuffer(table.as_buffer(), dtype=dtype), out=total)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["table"])
 
-    for tasks in (ADDERS, 1):
-        tables = map_batches(tables.repartition(tasks), add, "table binary")
+    step, tasks = 0, 0
+    while tasks != 1:
+        tables.write.parquet(f"{root}/{step}")
+        written = spark.read.schema("table binary").parquet(f"{root}/{step}")
+        tasks = max(-(-written.count() // ADDED), 1)
+        tables, step = map_batches(written.coalesce(tasks), add, "table binary"), step + 1
     return np.frombuffer(bytes(tables.collect()[0]["table"]), dtype=dtype)
