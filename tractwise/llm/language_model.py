@@ -34,8 +34,10 @@ OWN_UNITS, CLASSES = 383, 128
 DIM = 32
 #: Times that all tasks pass over their texts, with an average after each.
 ROUNDS = 1
-#: Tokens and noise units of a training step, and tokens scored at a time.
-STEP, NOISE, SCORED = 2048, 128, 2048
+#: Tokens and noise units of a training step.
+STEP, NOISE = 2048, 128
+#: Pairs of words scored at a time; their scores fit a processor's cache.
+SCORED = 512
 
 
 class Vocabulary(NamedTuple):
@@ -149,14 +151,14 @@ class Trainer:
 
     def _step(self, rows: np.ndarray, gradients: dict[int, np.ndarray]) -> None:
         """Move the weights' ``rows`` by their gradients, which are summed where rows repeat."""
-        order = np.argsort(rows, kind="stable")
+        order = np.argsort(rows)
         heads = np.flatnonzero(np.diff(rows[order], prepend=-1))
         at, uses = rows[order][heads], np.diff(heads, append=len(rows))
         for which, gradient in gradients.items():
             self._move(which, at, np.add.reduceat(gradient[order], heads, axis=0), uses)
 
     def _move(self, which: int, at: np.ndarray | slice, total: np.ndarray, uses: np.ndarray | int) -> None:
-        self.met[which][at] += (total**2).mean(axis=1) if total.ndim > 1 else total**2
+        self.met[which][at] += np.vecdot(total, total) / DIM if total.ndim > 1 else total**2
         self.uses[which][at] += uses
         scale = self.rate / np.sqrt(self.met[which][at])
         self.weights[which][at] -= total * (scale[:, None] if total.ndim > 1 else scale)
@@ -165,12 +167,19 @@ class Trainer:
         """One step: real units against units drawn by frequency."""
         vectors, far, near, units, bias = self.weights
         noise = np.minimum(np.searchsorted(self.edges, self.rng.random(NOISE)), len(self.edges) - 1)
-        predicted = vectors[two] @ far + vectors[one] @ near
-        real = (predicted * units[unit]).sum(axis=1) + bias[unit] - self.odds[unit]
-        drawn = predicted @ units[noise].T + bias[noise] - self.odds[noise]
-        miss, fooled = -1 / (1 + np.exp(np.clip(real, -30, 30))), 1 / (1 + np.exp(-np.clip(drawn, -30, 30)))
-        back = miss[:, None] * units[unit] + fooled @ units[noise]
-        maps = vectors[two].T @ back, vectors[one].T @ back
+        before = vectors[np.concatenate([two, one])]
+        before_two, before_one = before[: len(two)], before[len(two) :]
+        predicted = before_two @ far + before_one @ near
+        met, level = units[unit], bias - self.odds
+        with np.errstate(over="ignore"):  # a probability of zero is right there
+            miss = -1 / (1 + np.exp(np.vecdot(predicted, met) + level[unit]))
+            fooled = predicted @ -units[noise].T
+            fooled -= level[noise]
+            np.exp(fooled, out=fooled)
+        fooled += 1
+        np.reciprocal(fooled, out=fooled)
+        back = miss[:, None] * met + fooled @ units[noise]
+        maps = before_two.T @ back, before_one.T @ back
         both = np.concatenate([back @ far.T, back @ near.T])
         self._step(np.concatenate([unit, noise]), {3: np.concatenate([miss[:, None] * predicted, fooled.T @ predicted]), 4: np.concatenate([miss, fooled.sum(axis=0)])})
         self._step(np.concatenate([two, one]), {0: both})
@@ -207,21 +216,34 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> Weights:
     return weights
 
 
+def _totals(predicted: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Log of the summed exponentials of all units' scores, for each row of ``predicted``."""
+    scores = predicted @ units
+    with np.errstate(over="ignore"):
+        total = np.exp(scores).sum(axis=1)
+    far_off = ~((total > 1e-20) & (total < 1e30))  # beyond what single precision can sum
+    out = np.log(np.where(far_off, 1, total))
+    if far_off.any():
+        top = scores[far_off].max(axis=1)
+        out[far_off] = np.log(np.exp(scores[far_off] - top[:, None]).sum(axis=1)) + top
+    return out
+
+
 def unit_logs(weights: Weights, two: np.ndarray, one: np.ndarray, unit: np.ndarray) -> np.ndarray:
     """Natural log-probability of each token's unit among all units. What the same two
-    words predict is worked out once for all places where they stand in a row."""
-    pairs, place = np.unique(two * len(weights.words) + one, return_inverse=True)
-    by_pair = np.argsort(place, kind="stable")
-    ends = np.cumsum(np.bincount(place, minlength=len(pairs)))
-    two, one = np.divmod(pairs, len(weights.words))
-    out = np.zeros(len(unit))
-    for k in range(0, len(pairs), SCORED):
-        at = slice(k, k + SCORED)
-        scores = (weights.words[two[at]] @ weights.far + weights.words[one[at]] @ weights.near) @ weights.units.T + weights.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        those = by_pair[ends[k - 1] if k else 0 : ends[min(k + SCORED, len(pairs)) - 1]]
-        own = scores[place[those] - k, unit[those]]
-        out[those] = own - np.log(np.exp(scores, out=scores).sum(axis=1))[place[those] - k]
+    words predict is summed once for all places where they stand in a row."""
+    # The last column of what is predicted is 1 and meets the biases.
+    far, near = (np.pad(weights.words @ w, ((0, 0), (0, 1)), constant_values=last) for w, last in ((weights.far, 0), (weights.near, 1)))
+    units = np.concatenate([weights.units, weights.bias[:, None]], axis=1)
+    pairs = two * len(far) + one
+    order = np.argsort(pairs)
+    heads = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    totals = [_totals(far[two[at]] + near[one[at]], units.T) for at in np.split(order[heads], range(SCORED, len(heads), SCORED))]
+    out = np.empty(len(unit))
+    out[order] = -np.repeat(np.concatenate(totals), np.diff(heads, append=len(order)))
+    for k in range(0, len(unit), STEP):
+        at = slice(k, k + STEP)
+        out[at] += np.vecdot(far[two[at]] + near[one[at]], units[unit[at]])
     return out
 
 
