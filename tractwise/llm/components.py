@@ -14,6 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each round links every node's larger neighbours, then its smaller ones, to
     the smallest node near it, until only stars are left. No node's neighbours
     are ever gathered in one place; each round is written to the shared folder.
+    Joins are sorted ones, so no part of the graph passes through Spark's driver.
     """
     spark, root = edges.sparkSession, scratch_path(edges.sparkSession, "components")
 
@@ -22,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{root}/{name}")
 
     def nearest(ends: DataFrame) -> DataFrame:
-        return ends.join(ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "a")
+        return ends.join(ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).hint("merge"), "a")
 
     now, before, step = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "start"), None, 0
     while True:

@@ -143,15 +143,16 @@ def similar_fingerprints(docs: DataFrame, size: int = 3) -> DataFrame:
     near = map_batches(nodes.select("fingerprint"), _anchored, "anchor long, fingerprint long, home boolean")
     home = near.where("home").select("anchor", F.col("fingerprint").alias("own"))
     close = (F.col("own") < F.col("fingerprint")) & (F.bit_count(F.col("own").bitwiseXOR(F.col("fingerprint"))) <= DISTANCE)
-    pairs = home.join(near, "anchor").where(close).select(F.col("own").alias("a"), F.col("fingerprint").alias("b"))
+    pairs = home.join(near.hint("merge"), "anchor").where(close).select(F.col("own").alias("a"), F.col("fingerprint").alias("b"))
     components = connected_components(map_batches(pairs, _few_links, "a long, b long"))
 
-    linked = nodes.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").where("copies > 1 or component is not null")
+    # Sorted joins keep all of these out of the memory of Spark's driver, which would have to broadcast them.
+    linked = nodes.join(components.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").where("copies > 1 or component is not null")
     labelled = linked.withColumn("label", F.coalesce("component", "fingerprint"))
-    named = labelled.join(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")), "label")
+    named = labelled.join(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")).hint("merge"), "label")
     # A fingerprint may be that of a third of all documents.
     everywhere = named.select("fingerprint", "component_id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("share"))
-    shared = marked.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).join(everywhere, ["fingerprint", "share"], "left")
+    shared = marked.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).join(everywhere.hint("merge"), ["fingerprint", "share"], "left")
     return shared.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
