@@ -229,3 +229,18 @@ def test_profile_changes_since_law(spark, sf0001):
     ref = lb.join(la, ["geo_id", "column_name"]).where(~F.col("value_before").eqNullSafe(F.col("value_after")))
     assert changed == sorted(tuple(r) for r in ref.select("geo_id", "column_name", "value_before", "value_after").collect())
     assert changed
+
+
+def test_cells_are_gathered_before_they_are_shuffled(spark, scratch):
+    """The lines of a block share rows; of two files with one line, the larger name's keeps it."""
+    early, late = dt.datetime(2024, 12, 12, 9), dt.datetime(2025, 2, 1, 9)
+    rows = [("G", "a-b17024.dat", k, str(k), None, late) for k in range(1, 132)] + [("G", "a-b17024.dat", 200, "1", None, early)]
+    rows += [("G", "c-b17024.dat", 5, None, "9", late), ("G", "c-b17024.dat", 140, "140", None, late)]
+    cells = spark.createDataFrame(rows * 2, L.CELL_SCHEMA)
+    found = current_cells(cells)
+    own = {r.line: (r.estimate, r.margin, r.src_file_name[0]) for r in found.collect()}
+    assert own == {k: (k, None, "a") for k in range(1, 132)} | {5: (None, 9, "c"), 140: (140, None, "c")}
+    wide = cell_matrix(cells, {"B17024": [5, 131, 140, 200]})
+    assert wide.first()[1:] == (None, 131, 140, None)
+    for df in (found, wide):  # rows of single cells would be sorted for their aggregate
+        assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()

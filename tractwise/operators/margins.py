@@ -14,10 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.catalog.measures import MeasureSpec, cell_column, required_cells
+from tractwise.catalog.measures import MeasureSpec, required_cells
 from tractwise.functions import missing as mv
 from tractwise.functions.missing import SENTINELS
-from tractwise.operators.cells import current_line_values
+from tractwise.operators.cells import cell_places, current_line_values
 
 #: The margin code of an estimate that is controlled to a known total: it has no sampling error.
 CONTROLLED = -555555555
@@ -33,15 +33,17 @@ def operands(cells: DataFrame, specs: Sequence[MeasureSpec]) -> DataFrame:
     ``margin``, and ``unsure``: whether a margin it needs is missing, or the
     estimate of a cell that stands alone.
     """
+    needed = required_cells(specs)
+    places = cell_places(needed)
     uses = [
-        (cell_column(s.table, line), s.name, part, len(lines) == 1)
+        (places[s.table, line], s.name, part, len(lines) == 1)
         for s in specs
         for part, lines in (("n", s.numerator), ("d", s.denominator))
         for line in lines
     ]
     # As many rows as the catalog uses cells.
-    used = cells.sparkSession.createDataFrame(uses, "cell string, measure string, part string, alone boolean")
-    rows = current_line_values(cells, required_cells(specs), margins=True).join(F.broadcast(used), "cell")
+    used = cells.sparkSession.createDataFrame(uses, "place int, measure string, part string, alone boolean")
+    rows = current_line_values(cells, needed).join(F.broadcast(used), "place")
 
     known = F.coalesce(~F.col("value").isin(*SENTINELS), F.lit(False))
     margin = F.when(F.col("margin") == CONTROLLED, 0.0).when(~F.col("margin").isin(*SENTINELS), F.col("margin"))

@@ -14,8 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractwise.catalog.measures import MeasureSpec, required_cells, score_input_measures
-from tractwise.operators.cells import of_tables
+from tractwise.catalog.measures import MeasureSpec, score_input_measures
 from tractwise.plans.profile import profile
 from tractwise.session import scratch_path
 from tractwise.sources.tables import read_table
@@ -34,7 +33,7 @@ def market_measures(cells: DataFrame, geographies: DataFrame, level: str, specs:
     """``geo_id`` and the measures of all geographies of a summary level. Other
     geographies' cells are dropped before they are shuffled."""
     spine = geographies.where(F.col("sumlevel") == level).select("geo_id")
-    return profile(of_tables(cells, required_cells(specs)).join(spine, "geo_id", "left_semi"), spine, specs)
+    return profile(cells, spine, specs, change=lambda blocks: blocks.join(spine.select("geo_id"), "geo_id", "left_semi"))
 
 
 def standardized(rows: DataFrame, names: Sequence[str]) -> Column:
