@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tractwise.catalog.measures import MEASURES
 from tractwise.catalog.scores import SCORES
+from tractwise.catalog.measures import measures_in_group
 from tractwise.operators.cells import cell_matrix, current_cells, quarantine_rows
 from tractwise.plans import cells as C
 from tractwise.plans import profile as P
@@ -244,3 +245,13 @@ def test_cells_are_gathered_before_they_are_shuffled(spark, scratch):
     assert wide.first()[1:] == (None, 131, 140, None)
     for df in (found, wide):  # rows of single cells would be sorted for their aggregate
         assert "SortAggregate" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_changes_are_found_on_gathered_blocks(spark):
+    early, late = dt.datetime(2024, 12, 12, 9), dt.datetime(2025, 2, 1, 9)
+    rows = [(g, "a-b22003.dat", k, str(v), None, early) for g in "GH" for k, v in ((1, 100), (2, 25))]
+    rows += [("G", "a-b22003.dat", k, str(v), None, late) for k, v in ((1, 100), (2, 50))]
+    changes = C.profile_changes(spark.createDataFrame(rows, L.CELL_SCHEMA), spark.createDataFrame([("G",), ("H",)], "geo_id string"), early, measures_in_group("income"), ())
+    assert [tuple(r) for r in changes.collect()] == [("G", "snap_recipients_rate", 0.25, 0.5)]
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan  # no landed row is shuffled to tell which geographies changed
