@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tractwise.catalog.measures import MEASURES
 from tractwise.functions.missing import SENTINELS
 from tractwise.functions.sumlevels import is_known_summary_level
-from tractwise.operators.cells import current_cells, with_table_id
+from tractwise.operators.cells import current_cells, gathered, line_of_slot, spread, with_spans, with_table_id
 from tractwise.plans.profile import profile
 from tractwise.sources.tables import read_table
 
@@ -36,30 +36,27 @@ def late_correction_blocks(cells: DataFrame) -> DataFrame:
     last landing, and how many lines' estimate text differs between the first
     and the last block (a line present in only one of them counts).
 
-    One scan: rows collapse to one per (pair, line, landing) map-side, then a
-    window per pair (bounded by lines x landings) finds its landings, and the
-    remaining aggregations reuse that partitioning.
+    One scan: the lines of a landing are gathered into few rows map-side, with a
+    64-bit hash for each text. A window per pair finds its landings, and only the
+    lines of pairs that landed more than once are compared one by one.
     """
-    per_landing = (
-        with_table_id(cells)
-        .groupBy("geo_id", "table_id", "line", "landed_at")
-        .agg(F.max("estimate").alias("estimate"))
-    )
+    rows = with_spans(with_table_id(cells)).withColumn("text", F.when(F.col("estimate").isNotNull(), F.xxhash64("estimate")))
     pair = Window.partitionBy("geo_id", "table_id")
-    marked = per_landing.select(
+    marked = gathered(rows, ["text"]).select(
         "*",
         F.size(F.collect_set("landed_at").over(pair)).alias("n_landings"),
         F.min("landed_at").over(pair).alias("first_landed"),
         F.max("landed_at").over(pair).alias("last_landed"),
-    ).where(F.col("n_landings") > 1)
+    ).where((F.col("n_landings") > 1) & F.col("landed_at").isin(F.col("first_landed"), F.col("last_landed")))
     is_first = F.col("landed_at") == F.col("first_landed")
     is_last = F.col("landed_at") == F.col("last_landed")
     keys = ["geo_id", "table_id", "n_landings", "first_landed", "last_landed"]
-    per_line = marked.where(is_first | is_last).groupBy(*keys, "line").agg(
+    lines = spread(marked, [*keys, "landed_at", "span"], ["text"]).withColumn("line", line_of_slot())
+    per_line = lines.groupBy(*keys, "line").agg(
         F.max(is_first).alias("in_first"),
         F.max(is_last).alias("in_last"),
-        F.max(F.when(is_first, F.col("estimate"))).alias("first_text"),
-        F.max(F.when(is_last, F.col("estimate"))).alias("last_text"),
+        F.max(F.when(is_first, F.col("text"))).alias("first_text"),
+        F.max(F.when(is_last, F.col("text"))).alias("last_text"),
     )
     changed = (F.col("in_first") != F.col("in_last")) | ~F.col("first_text").eqNullSafe(F.col("last_text"))
     out = per_line.groupBy(*keys).agg(F.sum(F.when(changed, 1).otherwise(0)).alias("cells_changed"))
