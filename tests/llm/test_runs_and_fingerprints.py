@@ -143,6 +143,6 @@ def test_fingerprint_groups_equal_brute_force(spark, docs, no_docs, texts):
 
 def test_linked_fingerprints_are_not_broadcast(spark):
     docs = spark.createDataFrame([(k, f"one two three {k % 3}") for k in range(12)], "doc_id long, text string")
-    found = similar_fingerprints(docs)
+    found = simhash_anchors.similar_fingerprints(docs)
     assert {r.component_id for r in found.collect()} <= {0, 1, 2}
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
