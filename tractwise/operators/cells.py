@@ -12,9 +12,10 @@ Two shapes are produced:
 * ``cell_matrix``: wide, one row per geography with one double column per
   requested cell (``B17001_E002``); the input of measure formulas.
 
-Both first gather up to ``WIDTH`` cells of a block into one row. That happens before
-any shuffle, and repeated copies of a block, however many, collapse in it. What is
-shuffled and sorted are such rows, far fewer and smaller than the landed ones.
+Both first gather the cells of a block into one row for every ``WIDTH`` lines, where
+they are read. That needs no shuffle and, unlike a hash aggregation, hardly any memory,
+since files hold a block's cells one after another; cells that lie apart only give more
+rows. What is shuffled, once, and sorted are such rows, far fewer than the landed ones.
 """
 
 from __future__ import annotations
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 
 from tractwise.catalog.measures import cell_column
 from tractwise.functions.text import is_bad_number, parse_number, table_id_from_name
+from tractwise.operators.blocks import BLOCK, gather
 
 CELL_COLUMNS = ("geo_id", "table_id", "line", "estimate", "margin", "landed_at", "src_file_name")
-#: Cells of a block that share a row while they are dealt out.
-WIDTH = 16
+#: Lines of a block that share a row while they are dealt out, one for each bit of a long.
+WIDTH = 64
 #: Groups of geographies that a table's cells are dealt out by.
 GEO_GROUPS = 64
 
@@ -47,7 +49,7 @@ def geo_group() -> Column:
 def with_spans(rows: DataFrame) -> DataFrame:
     """Rows with the ``span`` of ``WIDTH`` lines that their line is in, and its ``slot`` there."""
     line = F.col("line")
-    return rows.select("*", F.shiftright(line, 4).alias("span"), F.coalesce(line.bitwiseAND(WIDTH - 1), F.lit(0)).alias("slot"))
+    return rows.select("*", F.shiftright(line, 6).alias("span"), F.coalesce(line.bitwiseAND(WIDTH - 1), F.lit(0)).alias("slot"))
 
 
 def line_of_slot() -> Column:
@@ -56,19 +58,21 @@ def line_of_slot() -> Column:
 
 
 def gathered(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row for each ``span`` of a block in a file: bit k of ``present`` tells whether
-    the block has a cell at ``slot`` k, whose values are in the columns ``<value>_k``.
+    """Rows for each ``span`` of a block in a file: bit k of ``present`` tells whether the row
+    has a cell at ``slot`` k, whose values are at place k of the arrays named like them.
 
-    Rows of one file and block with the same line are copies.
+    Rows of one file and block with the same line are copies. A span whose cells lie
+    apart has several rows.
     """
-    slots = [F.max(F.when(F.col("slot") == k, F.col(v))).alias(f"{v}_{k}") for v in values for k in range(WIDTH)]
-    present = F.bit_or(F.coalesce(F.expr("shiftleft(1, slot)"), F.lit(0))).alias("present")
-    return rows.groupBy("geo_id", "table_id", "src_file_name", "landed_at", "span").agg(present, *slots)
+    types = dict(rows.dtypes)
+    schema = "geo_id string, table_id string, src_file_name string, landed_at timestamp, span int, present long, "
+    return rows.select(*BLOCK, "span", "slot", *values).mapInArrow(gather(values), schema + ", ".join(f"{v} array<{types[v]}>" for v in values))
 
 
 def _current(blocks: DataFrame, table: Sequence[str]) -> DataFrame:
     """The gathered rows of the latest block of each geography and table, which the
-    columns ``table`` tell apart. Of two files with one line, the larger name's keeps it."""
+    columns ``table`` tell apart. Of several rows with one line, only one keeps it: one of
+    the file with the largest name."""
     order = F.desc("src_file_name")
     whole = Window.partitionBy(*table).orderBy("span", order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     latest = blocks.withColumn("_latest", F.max("landed_at").over(whole)).where("landed_at = _latest").drop("_latest")
@@ -77,14 +81,15 @@ def _current(blocks: DataFrame, table: Sequence[str]) -> DataFrame:
     return latest.withColumn("_taken", taken).withColumn("present", F.expr("present & ~_taken")).drop("_taken")
 
 
-def _has(slot: int) -> Column:
-    return F.col("present").bitwiseAND(F.lit(1 << slot)) != 0
+def _has(slot: str) -> str:
+    return f"shiftright(present, {slot}) & 1 = 1"
 
 
 def spread(blocks: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per present cell: ``keys``, ``slot`` and the values."""
-    cells = (f"named_struct('slot', {k}, " + ", ".join(f"'{v}', {v}_{k}" for v in values) + ")" for k in range(WIDTH))
-    return blocks.selectExpr(*keys, "present", f"inline(array({', '.join(cells)}))").where("shiftright(present, slot) & 1 = 1").drop("present")
+    first, *others = values
+    cells = blocks.select(*keys, "present", *others, F.posexplode(first).alias("slot", first)).where(_has("slot"))
+    return cells.select(*keys, "slot", first, *(F.get(v, "slot").alias(v) for v in others))
 
 
 def cell_places(needed: Mapping[str, Sequence[int]]) -> dict[tuple[str, int], int]:
@@ -121,7 +126,7 @@ def requested_blocks(cells: DataFrame, needed: Mapping[str, Sequence[int]], marg
     rows = found.select(
         "geo_id", F.col("_table").alias("table_id"), "src_file_name", "landed_at", "first", F.get("places", "line").alias("place"), *(v.alias(n) for n, v in values.items())
     )
-    span, slot = F.coalesce(F.shiftright("place", 4), "first").alias("span"), F.col("place").bitwiseAND(WIDTH - 1).alias("slot")
+    span, slot = F.coalesce(F.shiftright("place", 6), "first").alias("span"), F.col("place").bitwiseAND(WIDTH - 1).alias("slot")
     return gathered(rows.select("geo_id", "table_id", "src_file_name", "landed_at", span, slot, *values), list(values))
 
 
@@ -149,11 +154,11 @@ def cell_matrix(cells: DataFrame, needed: Mapping[str, Sequence[int]], change: C
     """
     blocks = requested_blocks(cells, needed).repartition("geo_id")
     current = _current(change(blocks) if change else blocks, ["geo_id", "table_id"])
-    # Only one file keeps a cell.
-    kept = current.select("geo_id", "span", *(F.when(_has(k), F.col(f"value_{k}")).alias(f"value_{k}") for k in range(WIDTH)))
+    # Only one row keeps a cell.
+    kept = current.select("geo_id", "span", F.expr(f"transform(value, (v, k) -> CASE WHEN {_has('k')} THEN v END)").alias("value"))
     places = cell_places(needed)
     columns = [(cell_column(t, ln), *divmod(places[t, ln], WIDTH)) for t, lines in needed.items() for ln in lines]
-    return kept.groupBy("geo_id").agg(*(F.max(F.when(F.col("span") == span, F.col(f"value_{slot}"))).alias(name) for name, span, slot in columns))
+    return kept.groupBy("geo_id").agg(*(F.max(F.when(F.col("span") == span, F.get("value", F.lit(slot)))).alias(name) for name, span, slot in columns))
 
 
 def typed_cells(cells: DataFrame) -> DataFrame:
