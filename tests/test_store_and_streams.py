@@ -255,3 +255,23 @@ def test_changes_are_found_on_gathered_blocks(spark):
     assert [tuple(r) for r in changes.collect()] == [("G", "snap_recipients_rate", 0.25, 0.5)]
     plan = changes._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" not in plan  # no landed row is shuffled to tell which geographies changed
+
+
+def test_cells_are_shuffled_once_as_blocks(spark):
+    """Cells that lie apart, repeated ones and lines of several spans make the same blocks."""
+    late = dt.datetime(2025, 2, 1, 9)
+    rows = [(g, "a-b17024.dat", k, None if k == 70 else str(k), "inf" if k == 3 else str(-k), late) for g in "GH" for k in range(1, 132)]
+    shuffled = rows[::2] + rows[::-3] + rows[1::2]
+    ordered, apart = (current_cells(spark.createDataFrame(r, L.CELL_SCHEMA).coalesce(1)) for r in (rows, shuffled))
+    assert _rows(ordered) == _rows(apart)
+    assert len(_rows(ordered)) == len(rows)
+    dealt = current_cells(spark.createDataFrame(rows, L.CELL_SCHEMA))
+    assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_store_is_written_without_sorting_cells(spark, scratch):
+    cells = spark.createDataFrame([("G", f"a-b{k % 3}.dat", k, "1", None, dt.datetime(2025, 2, 1)) for k in range(9)], L.CELL_SCHEMA)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    stored = C.ingest_cells(cells, f"{scratch}/store")
+    assert _rows(stored) == _rows(current_cells(cells))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
