@@ -170,3 +170,15 @@ def test_new_columns_show_by_table_name(spark, scratch):
     for columns in ("1 AS a", "1 AS a, 2 AS b"):
         write_evolving(spark.sql(f"SELECT {columns}"), f"{scratch}/g", table=table)
     assert spark.table(table).columns == ["a", "b"] and spark.table(table).first()["b"] == 2
+
+
+def test_repeated_rows_are_found_wherever_they_lie(spark):
+    """Only rows with the same texts in the same columns are copies; hashes travel, not rows."""
+    at = [dt.datetime(2025, 1, day) for day in (1, 2, 3)]
+    rows = [("G", "a.dat", 1, None, "5", at[0]), ("G", "a.dat", 1, "5", None, at[0]), ("H", "a.dat", 1, "5", None, at[1])]
+    rows += [("G", "a.dat", 1, "5", None, at[0]), ("I", "a.dat", 2, "7", "1", at[2]), ("I", "a.dat", 2, "7", "1", at[2]), ("I", "b.dat", 2, "7", "1", at[2])]
+    schema = "geo_id string, src_file_name string, line int, estimate string, margin string, landed_at timestamp"
+    found = A.duplicate_rows_by_file(spark.createDataFrame(rows, schema).coalesce(1))
+    assert sorted(tuple(r) for r in found.collect()) == [("a.dat", 6, 4, 2), ("b.dat", 1, 1, 0)]
+    found = A.duplicate_rows_by_file(spark.createDataFrame(rows, schema))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2

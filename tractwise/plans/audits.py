@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from tractwise.catalog.measures import MEASURES
 from tractwise.functions.missing import SENTINELS
 from tractwise.functions.sumlevels import is_known_summary_level
+from tractwise.operators.blocks import listed
 from tractwise.operators.cells import current_cells, gathered, line_of_slot, spread, with_spans, with_table_id
 from tractwise.plans.profile import profile
 from tractwise.sources.tables import read_table
@@ -77,13 +78,27 @@ def late_correction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_rows_by_file(cells: DataFrame) -> DataFrame:
     """Per source file: rows, distinct rows (all six columns, NULLs equal) and
-    blocks (geo_id, landed_at) holding a repeated row."""
-    six = ["geo_id", "src_file_name", "line", "estimate", "margin", "landed_at"]
-    groups = cells.groupBy(*six).agg(F.count(F.lit(1)).alias("copies"))
-    per_block = groups.groupBy("src_file_name", "geo_id", "landed_at").agg(
+    blocks (geo_id, landed_at) holding a repeated row.
+
+    Only a 64-bit hash of each row is shuffled, those that lie together in one array.
+    Rows are grouped one by one only for blocks that have several arrays.
+    """
+    block = ["src_file_name", "geo_id", "landed_at"]
+    # A hash passes over NULLs; the flags tell which of the texts was one.
+    row = F.xxhash64("line", "estimate", F.isnull("estimate"), "margin", F.isnull("margin"))
+    lists = cells.select(*block, row.alias("rows")).mapInArrow(listed(block, "rows"), "src_file_name string, geo_id string, landed_at timestamp, rows array<long>")
+    whole = F.count(F.lit(1)).over(Window.partitionBy(*block)) == 1
+    each = lists.withColumn("whole", whole).select(
+        *block,
+        F.when(F.col("whole"), F.size("rows")).otherwise(1).alias("n"),
+        F.when(F.col("whole"), F.size(F.array_distinct("rows"))).otherwise(1).alias("different"),
+        F.explode(F.when(F.col("whole"), F.array(F.lit(0).cast("long"))).otherwise(F.col("rows"))).alias("row"),
+    )
+    groups = each.groupBy(*block, "row").agg(F.sum("n").alias("copies"), F.max("different").alias("different"))
+    per_block = groups.groupBy(*block).agg(
         F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.max(F.col("copies") > 1).alias("repeated"),
+        F.sum("different").alias("distinct_rows"),
+        F.max(F.col("copies") > F.col("different")).alias("repeated"),
     )
     return per_block.groupBy("src_file_name").agg(
         F.sum("rows").cast("long").alias("n_rows"),
