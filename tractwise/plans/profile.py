@@ -4,8 +4,8 @@ Plan shape, whatever the measure or score selection:
 
 1. Scan ``survey_cells`` for the needed tables only; their file names are a
    pushed Parquet filter and only five columns are read.
-2. Gather each block's needed cells into rows of 16 with map-side combine:
-   repeated copies collapse before the first shuffle.
+2. Gather each block's needed cells into one row for each table, or few, as they
+   are read (in Arrow batches); only such rows are shuffled.
 3. Repartition by ``geo_id``, resolve block supersession there and put the
    cells of a geography into one wide row.
 4. Evaluate measure and score formulas in one projection (codegen, no UDF).
