@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tractwise.catalog.measures import MEASURES
 from tractwise.catalog.scores import SCORES
 from tractwise.catalog.measures import measures_in_group
+from tractwise.operators import cells as cell_operators
 from tractwise.operators.cells import cell_matrix, current_cells, quarantine_rows
 from tractwise.plans import cells as C
 from tractwise.plans import profile as P
@@ -275,3 +276,15 @@ def test_store_is_written_without_sorting_cells(spark, scratch):
     stored = C.ingest_cells(cells, f"{scratch}/store")
     assert _rows(stored) == _rows(current_cells(cells))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
+def test_more_landed_rows_are_dealt_into_more_parts(spark, monkeypatch):
+    """A task's share of the cells does not grow with the table, and the rows stay the same."""
+    at = dt.datetime(2024, 1, 1)
+    rows = [(f"G{g}", "sample-b01003.dat", line, str(g * line), "1", at) for g in range(50) for line in (1, 2)]
+    cells = spark.createDataFrame(rows, "geo_id string, src_file_name string, line int, estimate string, margin string, landed_at timestamp")
+    needed = {"B01003": [1, 2]}
+    before = sorted(cell_matrix(cells, needed).collect()), _rows(current_cells(cells))
+    monkeypatch.setattr(cell_operators, "TASK_ROWS", 5)
+    assert cell_operators.requested_blocks(cells, needed).rdd.getNumPartitions() == 20
+    assert (sorted(cell_matrix(cells, needed).collect()), _rows(current_cells(cells))) == before

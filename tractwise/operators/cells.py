@@ -34,6 +34,8 @@ CELL_COLUMNS = ("geo_id", "table_id", "line", "estimate", "margin", "landed_at",
 WIDTH = 64
 #: Groups of geographies that a table's cells are dealt out by.
 GEO_GROUPS = 64
+#: Landed rows whose cells one task takes, about, after they are dealt out.
+TASK_ROWS = 2_000_000
 
 
 def with_table_id(cells: DataFrame) -> DataFrame:
@@ -69,6 +71,14 @@ def gathered(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     return rows.select(*BLOCK, "span", "slot", *values).mapInArrow(gather(values), schema + ", ".join(f"{v} array<{types[v]}>" for v in values))
 
 
+def dealt(blocks: DataFrame, landed: int, *keys: str) -> DataFrame:
+    """Gathered rows dealt out by ``keys``. The more rows have ``landed``, the more parts
+    there are beyond the usual number, so that a task's share stays as large as it is."""
+    parts = -(-landed // TASK_ROWS)
+    usual = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(parts, *keys) if parts > usual else blocks.repartition(*keys)
+
+
 def _current(blocks: DataFrame, table: Sequence[str]) -> DataFrame:
     """The gathered rows of the latest block of each geography and table, which the
     columns ``table`` tell apart. Of several rows with one line, only one keeps it: one of
@@ -103,7 +113,7 @@ def cell_places(needed: Mapping[str, Sequence[int]]) -> dict[tuple[str, int], in
 
 
 def requested_blocks(cells: DataFrame, needed: Mapping[str, Sequence[int]], margins: bool = False) -> DataFrame:
-    """The requested cells of every landed block, gathered by their places.
+    """The requested cells of every landed block, gathered by their places and dealt out by ``geo_id``.
 
     Blocks without any requested cell have a row too: they still tell when the
     table's latest block landed. Landed rows are filtered by the names of the tables'
@@ -116,9 +126,11 @@ def requested_blocks(cells: DataFrame, needed: Mapping[str, Sequence[int]], marg
         by_line = [places.get((table, line)) for line in range(max(lines) + 1)]
         tables[table] = (table, by_line, places[table, min(lines)] // WIDTH)
     key, wanted = "table_id", [(table, *row) for table, row in tables.items()]
-    if key not in cells.columns:
-        key, names = "src_file_name", with_table_id(cells.select("src_file_name").distinct()).where(F.col("table_id").isin(*tables))
-        wanted = [(r["src_file_name"], *tables[r["table_id"]]) for r in names.collect()]
+    if key in cells.columns:
+        landed = cells.where(F.col(key).isin(*tables)).count()
+    else:
+        key, names = "src_file_name", with_table_id(cells.groupBy("src_file_name").agg(F.count(F.lit(1)).alias("n"))).where(F.col("table_id").isin(*tables)).collect()
+        wanted, landed = [(r["src_file_name"], *tables[r["table_id"]]) for r in names], sum(r["n"] for r in names)
     files = spark.createDataFrame(wanted, "_key string, _table string, places array<int>, first int")
     number = F.col if dict(cells.dtypes)["estimate"] == "double" else parse_number
     values = {"value": number("estimate"), **({"margin": number("margin")} if margins else {})}
@@ -127,7 +139,8 @@ def requested_blocks(cells: DataFrame, needed: Mapping[str, Sequence[int]], marg
         "geo_id", F.col("_table").alias("table_id"), "src_file_name", "landed_at", "first", F.get("places", "line").alias("place"), *(v.alias(n) for n, v in values.items())
     )
     span, slot = F.coalesce(F.shiftright("place", 6), "first").alias("span"), F.col("place").bitwiseAND(WIDTH - 1).alias("slot")
-    return gathered(rows.select("geo_id", "table_id", "src_file_name", "landed_at", span, slot, *values), list(values))
+    blocks = gathered(rows.select("geo_id", "table_id", "src_file_name", "landed_at", span, slot, *values), list(values))
+    return dealt(blocks, landed, "geo_id")
 
 
 def current_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]]) -> DataFrame:
@@ -137,7 +150,7 @@ def current_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]]) -
     Rows are hash partitioned by ``geo_id``, and each geography holds at most one row
     per requested cell, so later per-geography steps need no further shuffle.
     """
-    blocks = requested_blocks(cells, needed, margins=True).repartition("geo_id")
+    blocks = requested_blocks(cells, needed, margins=True)
     long = spread(_current(blocks, ["geo_id", "table_id"]), ["geo_id", "span"], ["value", "margin"])
     return long.select("geo_id", (F.col("span") * WIDTH + F.col("slot")).alias("place"), "value", "margin")
 
@@ -152,7 +165,7 @@ def cell_matrix(cells: DataFrame, needed: Mapping[str, Sequence[int]], change: C
     ``change`` may alter the landed blocks, by their ``geo_id`` and ``landed_at``,
     before the latest ones are found.
     """
-    blocks = requested_blocks(cells, needed).repartition("geo_id")
+    blocks = requested_blocks(cells, needed)
     current = _current(change(blocks) if change else blocks, ["geo_id", "table_id"])
     # Only one row keeps a cell.
     kept = current.select("geo_id", "span", F.expr(f"transform(value, (v, k) -> CASE WHEN {_has('k')} THEN v END)").alias("value"))
@@ -175,27 +188,30 @@ def typed_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def current_cells(cells: DataFrame) -> DataFrame:
+def current_cells(cells: DataFrame, values: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per current cell (columns ``CELL_COLUMNS``).
 
     For every (geo_id, table_id) the block with the latest ``landed_at`` wins,
     whatever files its rows came in; exact repeats count once; superseded blocks
     never appear. When two files of one block carry the same line, the larger
     file name's row counts. Geographies outside any spine are kept.
+
+    ``values`` are numbers to give in place of estimate and margin, made from the typed
+    cells; only they are shuffled.
     """
-    return latest_blocks(typed_cells(cells))
+    typed = typed_cells(cells)
+    return latest_blocks(typed.withColumns(values), list(values)) if values else latest_blocks(typed)
 
 
-def latest_blocks(typed: DataFrame) -> DataFrame:
+def latest_blocks(typed: DataFrame, values: Sequence[str] = ("estimate", "margin")) -> DataFrame:
     """The rows of each (geo_id, table_id) with its latest ``landed_at``.
 
     They come dealt out by table and group of geographies, ready to be written by either.
     """
-    values = ["estimate", "margin"]
-    dealt = gathered(with_spans(typed), values).withColumn("geo_group", geo_group()).repartition("table_id", "geo_group")
-    current = _current(dealt, ["table_id", "geo_group", "geo_id"])
+    blocks = gathered(with_spans(typed), values).withColumn("geo_group", geo_group())
+    current = _current(dealt(blocks, typed.count(), "table_id", "geo_group"), ["table_id", "geo_group", "geo_id"])
     long = spread(current, ["geo_id", "table_id", "span", "landed_at", "src_file_name"], values)
-    return long.withColumn("line", line_of_slot()).select(*CELL_COLUMNS)
+    return long.withColumn("line", line_of_slot()).select("geo_id", "table_id", "line", *values, "landed_at", "src_file_name")
 
 
 def quarantine_rows(cells: DataFrame) -> DataFrame:
