@@ -143,16 +143,12 @@ def requested_blocks(cells: DataFrame, needed: Mapping[str, Sequence[int]], marg
     return dealt(blocks, landed, "geo_id")
 
 
-def current_line_values(cells: DataFrame, needed: Mapping[str, Sequence[int]]) -> DataFrame:
-    """Long current values of the requested cells: (geo_id, place, value, margin), with
-    the places of :func:`cell_places`.
-
-    Rows are hash partitioned by ``geo_id``, and each geography holds at most one row
-    per requested cell, so later per-geography steps need no further shuffle.
-    """
-    blocks = requested_blocks(cells, needed, margins=True)
-    long = spread(_current(blocks, ["geo_id", "table_id"]), ["geo_id", "span"], ["value", "margin"])
-    return long.select("geo_id", (F.col("span") * WIDTH + F.col("slot")).alias("place"), "value", "margin")
+def current_by_geography(cells: DataFrame, needed: Mapping[str, Sequence[int]]) -> DataFrame:
+    """One row per geography: ``geo_id`` and ``blocks``, its gathered current ``value`` and
+    ``margin`` of the requested cells, by the places of :func:`cell_places`."""
+    current = _current(requested_blocks(cells, needed, margins=True), ["geo_id", "table_id"])
+    # A geography has a row or few for each requested table.
+    return current.groupBy("geo_id").agg(F.collect_list(F.struct("span", "present", "value", "margin")).alias("blocks"))
 
 
 def cell_matrix(cells: DataFrame, needed: Mapping[str, Sequence[int]], change: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Margins of error of derived measures, by the survey's approximation formulas.
 
 Every measure is a value cell or a ratio of two operands, each one cell or a sum
-of cells. A geography's cells are first gathered into the operands of all
+of cells. A geography's cells are first added up to the operands of all
 measures: their values and summed squared margins. Values and margins then follow
 from the operands alone. All of that happens where the cells of a geography lie
 already, so it needs no shuffle beyond that of the cells.
@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractwise.catalog.measures import MeasureSpec, required_cells
 from tractwise.functions import missing as mv
 from tractwise.functions.missing import SENTINELS
-from tractwise.operators.cells import cell_places, current_line_values
+from tractwise.operators.cells import cell_places, current_by_geography
+from tractwise.operators.operands import add_up
 
 #: The margin code of an estimate that is controlled to a known total: it has no sampling error.
 CONTROLLED = -555555555
@@ -26,8 +28,8 @@ ROUNDING = 1e-12
 
 
 def operands(cells: DataFrame, specs: Sequence[MeasureSpec]) -> DataFrame:
-    """Per geography with any cell: ``geo_id`` and ``operands``, a map from measure to
-    ``n`` and ``d``, the numerator and denominator.
+    """Per geography with any cell: ``geo_id`` and ``parts``, the numerator and the
+    denominator of each measure in turn.
 
     Each has its ``total``, the ``square`` of its margin, for a single cell its
     ``margin``, and ``unsure``: whether a margin it needs is missing, or the
@@ -35,79 +37,45 @@ def operands(cells: DataFrame, specs: Sequence[MeasureSpec]) -> DataFrame:
     """
     needed = required_cells(specs)
     places = cell_places(needed)
-    uses = [
-        (places[s.table, line], s.name, part, len(lines) == 1)
-        for s in specs
-        for part, lines in (("n", s.numerator), ("d", s.denominator))
-        for line in lines
-    ]
-    # As many rows as the catalog uses cells.
-    used = cells.sparkSession.createDataFrame(uses, "place int, measure string, part string, alone boolean")
-    rows = current_line_values(cells, needed).join(F.broadcast(used), "place")
-
-    known = F.coalesce(~F.col("value").isin(*SENTINELS), F.lit(False))
-    margin = F.when(F.col("margin") == CONTROLLED, 0.0).when(~F.col("margin").isin(*SENTINELS), F.col("margin"))
-    rows = rows.withColumns({"known": known, "error": F.when(known, margin)})
-    sides = []
-    for part in ("n", "d"):
-        here = F.col("part") == part
-        amount = F.when(F.col("alone") | F.col("known"), F.col("value")).otherwise(0.0)
-        unsure = F.when(F.col("known"), F.col("error").isNull()).otherwise(F.col("alone"))
-        sides.append(
-            F.struct(
-                F.sum(F.when(here, amount)).alias("total"),
-                F.coalesce(F.sum(F.when(here, F.col("error") * F.col("error"))), F.lit(0.0)).alias("square"),
-                F.max(F.when(here & F.col("alone"), F.col("error"))).alias("margin"),
-                F.coalesce(F.bool_or(here & unsure), F.lit(False)).alias("unsure"),
-            ).alias(part)
-        )
-    per_measure = rows.groupBy("geo_id", "measure").agg(*sides)
-    # At most one entry for each measure of the catalog.
-    return per_measure.groupBy("geo_id").agg(F.map_from_entries(F.collect_list(F.struct("measure", F.struct("n", "d")))).alias("operands"))
-
-
-def catalog_rows(specs: Sequence[MeasureSpec]) -> Column:
-    """The measures as an array to explode: name, form, and which operands are sums."""
-    return F.array(
-        *(
-            F.struct(
-                F.lit(s.name).alias("measure"),
-                F.lit(s.form).alias("form"),
-                F.lit(len(s.numerator) > 1).alias("n_sum"),
-                F.lit(len(s.denominator) > 1).alias("d_sum"),
-            )
-            for s in specs
-        )
-    )
+    column = np.zeros(max(places.values()) + 1, dtype=np.int64)
+    column[list(places.values())] = np.arange(len(places))
+    used = [[int(column[places[s.table, line]]) for line in lines] for s in specs for lines in (s.numerator, s.denominator)]
+    schema = "geo_id string, parts array<struct<total: double, square: double, margin: double, unsure: boolean>>"
+    return current_by_geography(cells, needed).mapInArrow(add_up(used, column, SENTINELS, CONTROLLED), schema)
+
 
+def values_and_margins(cells: DataFrame, specs: Sequence[MeasureSpec]) -> DataFrame:
+    """Per geography with any cell: ``geo_id`` and ``found``, the ``value`` and ``moe`` of each measure in turn."""
+    return operands(cells, specs).select("geo_id", value_and_margin("parts", specs).alias("found"))
 
-def value_and_margin(spec: str, operands_: str) -> Column:
-    """``value`` and ``moe`` of the measure in column ``spec`` from a geography's operands.
+
+def value_and_margin(parts: str, specs: Sequence[MeasureSpec]) -> Column:
+    """``value`` and ``moe`` of all measures from a geography's operands.
 
     The value is the same as in the profile. The margin is NULL where the value is,
     or where an operand is unsure.
     """
-    own = f"element_at({operands_}, {spec}.measure)"
-    n = f"CASE WHEN {spec}.n_sum THEN coalesce({own}.n.total, 0D) ELSE {own}.n.total END"
-    d = f"CASE WHEN {spec}.d_sum THEN coalesce({own}.d.total, 0D) ELSE {own}.d.total END"
-    a, b = f"coalesce({own}.n.square, 0D)", f"coalesce({own}.d.square, 0D)"
 
-    def staged(**parts: str) -> str:
-        return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in parts.items()) + ")"
+    def staged(**fields: str) -> str:
+        return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields.items()) + ")"
 
     def then(struct: str, result: str) -> str:
         """``result`` over the fields of ``struct``, which is evaluated once."""
         return f"element_at(transform(array({struct}), o -> {result}), 1)"
 
+    n, d = f"{parts}[2 * k]", f"{parts}[2 * k + 1]"
     over = mv.ratio("o.n", "o.d")
     part_over = mv.ratio("(o.d - o.n)", "o.d")
     value = (
-        f"CASE {spec}.form WHEN 'raw' THEN o.n WHEN 'clean' THEN {mv.cleaned('o.n')} WHEN 'ratio' THEN {over} "
+        f"CASE form WHEN 'raw' THEN o.n WHEN 'clean' THEN {mv.cleaned('o.n')} WHEN 'ratio' THEN {over} "
         f"WHEN 'complement' THEN {mv.clamped(f'({part_over})')} ELSE {mv.clamped(f'({over})')} END"
     )
     share = "o.n / CASE WHEN o.d > 0 THEN o.d END"
-    first = then(staged(n=n, d=d, a=a, b=b), staged(value=f"CAST({value} AS DOUBLE)", d="o.d", a="o.a", lost=f"pow({share}, 2) * o.b"))
+    first = then(
+        staged(n=f"{n}.total", d=f"{d}.total", a=f"{n}.square", b=f"{d}.square"), staged(value=f"CAST({value} AS DOUBLE)", d="o.d", a="o.a", lost=f"pow({share}, 2) * o.b")
+    )
     squared = f"CASE WHEN abs(o.a - o.lost) <= {ROUNDING!r}D * o.a THEN 0D WHEN o.a > o.lost THEN o.a - o.lost ELSE o.a + o.lost END"
-    sure = f"o.value IS NOT NULL AND NOT {own}.n.unsure AND NOT {own}.d.unsure"
-    error = f"CASE WHEN {sure} THEN CASE WHEN {spec}.form IN ('raw', 'clean') THEN {own}.n.margin ELSE sqrt({squared}) / o.d END END"
-    return F.expr(then(first, staged(value="o.value", moe=error)))
+    sure = f"o.value IS NOT NULL AND NOT {n}.unsure AND NOT {d}.unsure"
+    error = f"CASE WHEN {sure} THEN CASE WHEN form IN ('raw', 'clean') THEN {n}.margin ELSE sqrt({squared}) / o.d END END"
+    forms = ", ".join(f"'{s.form}'" for s in specs)
+    return F.expr(f"transform(array({forms}), (form, k) -> {then(first, staged(value='o.value', moe=error))})")

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.catalog.measures import MEASURES, MeasureSpec
-from tractwise.operators.margins import catalog_rows, operands, value_and_margin
+from tractwise.operators.margins import values_and_margins
 from tractwise.sources.tables import read_table
 
 
 def measure_margins(cells: DataFrame, geographies: DataFrame, specs: Sequence[MeasureSpec] = MEASURES) -> DataFrame:
     """(geo_id, measure, value, moe) for every spine geography and measure."""
-    found = geographies.select("geo_id").join(operands(cells, specs), "geo_id", "left")
-    each = found.select("geo_id", "operands", F.explode(catalog_rows(specs)).alias("spec"))
-    return each.select("geo_id", "spec.measure", value_and_margin("spec", "operands").alias("found")).select("geo_id", "measure", "found.*")
+    rows = geographies.select("geo_id").join(values_and_margins(cells, specs), "geo_id", "left")
+    each = F.arrays_zip(F.array(*(F.lit(s.name) for s in specs)).alias("measure"), F.coalesce("found", F.array()).alias("found"))
+    return rows.select("geo_id", F.explode(each).alias("m")).select("geo_id", "m.measure", "m.found.value", "m.found.moe")
 
 
 def significant_changes(earlier: DataFrame, later: DataFrame, geographies: DataFrame, specs: Sequence[MeasureSpec] = MEASURES) -> DataFrame:
@@ -25,11 +25,11 @@ def significant_changes(earlier: DataFrame, later: DataFrame, geographies: DataF
 
     Measures and geographies that one release lacks are not compared.
     """
-    before = operands(earlier, specs).withColumnRenamed("operands", "earlier")
-    after = operands(later, specs).withColumnRenamed("operands", "later")
+    before = values_and_margins(earlier, specs).withColumnRenamed("found", "e")
+    after = values_and_margins(later, specs).withColumnRenamed("found", "l")
     both = geographies.select("geo_id").join(before, "geo_id").join(after, "geo_id")
-    each = both.select("geo_id", "earlier", "later", F.explode(catalog_rows(specs)).alias("spec"))
-    found = each.select("geo_id", "spec.measure", value_and_margin("spec", "earlier").alias("e"), value_and_margin("spec", "later").alias("l"))
+    each = F.arrays_zip(F.array(*(F.lit(s.name) for s in specs)).alias("measure"), "e", "l")
+    found = both.select("geo_id", F.explode(each).alias("m")).select("geo_id", "m.*")
     change = found.select(
         "geo_id",
         "measure",
