@@ -115,19 +115,16 @@ def duplicate_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def missing_values_by_cell(cells: DataFrame) -> DataFrame:
     """Per (table_id, line): current cells by class (NULL, missing code, zero,
     other negative, positive)."""
-    cur = current_cells(cells)
     v = F.col("estimate")
-
-    def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
-
+    kinds = {"n_null": v.isNull(), "n_sentinel": v.isin(*SENTINELS), "n_zero": v == 0, "n_negative_other": v < 0}
+    kind = F.lit(len(kinds))
+    for number, condition in reversed([*enumerate(kinds.values())]):
+        kind = F.when(condition, number).otherwise(kind)
+    # Only a byte of each cell is shuffled.
+    cur = current_cells(cells, {"kind": kind.cast("tinyint")})
     return cur.groupBy("table_id", "line").agg(
         F.count(F.lit(1)).cast("long").alias("n_cells"),
-        n(v.isNull()).alias("n_null"),
-        n(v.isin(*SENTINELS)).alias("n_sentinel"),
-        n(v == 0).alias("n_zero"),
-        n((v < 0) & ~v.isin(*SENTINELS)).alias("n_negative_other"),
-        n(v > 0).alias("n_positive"),
+        *(F.count_if(F.col("kind") == number).cast("long").alias(name) for number, name in enumerate([*kinds, "n_positive"])),
     )
 
 
