@@ -2,8 +2,8 @@
 
 The archive's central directory (member names only) is listed once. Members
 are then distributed one per task; each task opens the archive from shared
-storage and streams its member line by line, yielding long rows in bounded
-batches. A member is one compressed stream and cannot be split, so the
+storage and streams its member, some lines at a time, which Arrow splits into long
+rows. A member is one compressed stream and cannot be split, so the
 largest member sets the longest task.
 
 Each member is a pipe-delimited summary table: header
@@ -14,13 +14,14 @@ folder paths inside the archive do not matter.
 
 from __future__ import annotations
 
-import io
 import re
 import sys
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,8 @@ from tractwise.functions.text import parse_number
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LONG_SCHEMA = "geo_id string, table_id string, line int, estimate_text string, margin_text string"
-BATCH_ROWS = 50_000
+#: Bytes of a member that are split at a time.
+PORTION = 1 << 20
 _CELL = re.compile(r"^(.*)_([EM])(\d+)$", re.IGNORECASE)
 
 
@@ -55,50 +57,53 @@ def list_members(archive: str, suffix: str = ".dat") -> list[str]:
         return [n for n in zf.namelist() if n.lower().endswith(suffix) and not n.endswith("/")]
 
 
-def _stream_member(archive: str, member: str) -> Iterator[pd.DataFrame]:
-    table_id = member_table_id(member)
-    cols: dict[str, list] = {k: [] for k in ("geo_id", "table_id", "line", "estimate_text", "margin_text")}
+def _portions(member: zipfile.ZipExtFile) -> Iterator[pa.Array]:
+    """The lines of a member that are not empty, some at a time."""
+    rest = b""
+    while data := member.read(PORTION):
+        whole, end, rest = (rest + data.replace(b"\r", b"\n")).rpartition(b"\n")
+        if end:
+            yield _lines(whole)
+    yield _lines(rest)
+
 
-    def flush():
-        out = pd.DataFrame(cols)
-        for k in cols:
-            cols[k] = []
-        return out
+def _lines(text: bytes) -> pa.Array:
+    lines = pc.split_pattern(pa.array([text.decode("utf-8")]), "\n").flatten()
+    return lines.filter(pc.not_equal(lines, ""))
 
+
+def _stream_member(archive: str, member: str) -> Iterator[pa.RecordBatch]:
+    table_id = member_table_id(member)
+    pos: dict[int, dict[str, int]] | None = None
     with zipfile.ZipFile(archive) as zf, zf.open(member) as raw:
-        reader = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-        header = reader.readline().rstrip("\r\n").split("|")
-        pos: dict[int, dict[str, int]] = {}
-        for i, h in enumerate(header[1:], start=1):
-            m = _CELL.match(h)
-            if m:
-                pos.setdefault(int(m.group(3)), {})[m.group(2).upper()] = i
-        lines = sorted(pos)
-        for text in reader:
-            fields = text.rstrip("\r\n").split("|")
-            if not fields or fields == [""]:
+        for lines in _portions(raw):
+            if pos is None and len(lines):
+                pos = {}
+                for i, h in enumerate(lines[0].as_py().split("|")[1:], start=1):
+                    if m := _CELL.match(h):
+                        pos.setdefault(int(m.group(3)), {})[m.group(2).upper()] = i
+                lines = lines[1:]
+            if not len(lines) or not pos:
                 continue
-            geo = fields[0]
-            for ln in lines:
-                e = pos[ln].get("E")
-                mg = pos[ln].get("M")
-                est = fields[e] if e is not None and e < len(fields) else ""
-                mar = fields[mg] if mg is not None and mg < len(fields) else ""
-                cols["geo_id"].append(geo)
-                cols["table_id"].append(table_id)
-                cols["line"].append(ln)
-                cols["estimate_text"].append(est if est != "" else None)
-                cols["margin_text"].append(mar if mar != "" else None)
-            if len(cols["geo_id"]) >= BATCH_ROWS:
-                yield flush()
-    if cols["geo_id"]:
-        yield flush()
-
-
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for archive, member in zip(pdf["archive"], pdf["member"]):
-            yield from _stream_member(archive, member)
+            fields = pc.split_pattern(lines, "|")
+            texts, n = fields.flatten(), fields.value_lengths().to_numpy()
+            start = np.cumsum(n) - n
+            numbers = sorted(pos)
+
+            def column(kind: str) -> pa.Array:
+                at = np.array([pos[ln].get(kind, np.iinfo(np.int32).max) for ln in numbers])
+                found = texts.take(pa.array((start[:, None] + at).ravel(), mask=(at >= n[:, None]).ravel()))
+                return pc.if_else(pc.equal(found, ""), None, found)
+
+            owner = np.repeat(start, len(numbers))
+            columns = [texts.take(pa.array(owner)), pa.repeat(table_id, len(owner)), pa.array(np.tile(numbers, len(lines)), pa.int32()), column("E"), column("M")]
+            yield pa.RecordBatch.from_arrays(columns, names=["geo_id", "table_id", "line", "estimate_text", "margin_text"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield from _stream_member(row["archive"], row["member"])
 
 
 def read_release_archive(spark: SparkSession, archive: str, suffix: str = ".dat") -> DataFrame:
@@ -117,7 +122,7 @@ def read_release_archive(spark: SparkSession, archive: str, suffix: str = ".dat"
     tasks = spark.createDataFrame([(_local(archive), m) for m in members], "archive string, member string")
     # Round-robin over as many partitions as members: one member per task.
     tasks = tasks.repartition(max(1, len(members)))
-    long = tasks.mapInPandas(_decode, LONG_SCHEMA)
+    long = tasks.mapInArrow(_decode, LONG_SCHEMA)
     return long.select(
         "geo_id",
         "table_id",
