@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tractwise.llm import exact_dedup, language_model, license_rules, license_scan, piece_sampling, quality, shingle_join, simple8b, token_files
@@ -72,6 +73,21 @@ def test_sampling_follows_the_exact_path_weights():
         assert abs(drawn[path] / 20_000 - weight / sum(weights.values())) < 0.02
 
 
+def test_remembered_lattices_keep_to_their_room(monkeypatch):
+    """Long words fill a worker's memory long before there are many; pieces stay the same."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [pa.array([f"{'abcdefghij'[k % 10] * 50}{k} common words"]) for k in range(40)]  # made up for the test
+    free = piece_sampling.PieceSampler(model)
+    expected = [free.encode(t, np.array([k]))[0].tolist() for k, t in enumerate(texts)]
+    monkeypatch.setattr(piece_sampling, "EDGES", 200)
+    tight = piece_sampling.PieceSampler(model)
+    largest = 0
+    for k, text in enumerate(texts):
+        assert tight.encode(text, np.array([k]))[0].tolist() == expected[k]
+        largest = max(largest, len(tight.memo.values))
+    assert largest < 400 < len(free.memo.values)
+
+
 def test_exact_groups(docs, no_docs, texts):
     bare = {i: re.sub(r"[\x20\x09-\x0D]", "", t or "") for i, t in texts.items()}
     groups: dict[str, list[int]] = {}

@@ -31,13 +31,13 @@ class Memo:
     """Runs of numbers per distinct word, made once by ``make`` and kept.
 
     ``make`` takes new words and returns how many numbers each has, and all of
-    them on end. Beyond ``limit`` words only those asked for more than once are
-    kept, and beyond half of it none; what is dropped is made anew when it is
-    next needed, so memory stays bounded and results the same.
+    them on end. Beyond ``limit`` words or ``room`` numbers only those asked for more
+    than once are kept, and beyond half of it none; what is dropped is made anew when
+    it is next needed, so memory stays bounded and results the same.
     """
 
-    def __init__(self, make: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
-        self.make, self.limit = make, limit
+    def __init__(self, make: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000, room: float = np.inf):
+        self.make, self.limit, self.room = make, limit, room
         self.clear()
         _kept.add(self)
 
@@ -49,10 +49,10 @@ class Memo:
 
     def shrink(self) -> None:
         often = np.flatnonzero(self.asked > 1)
-        if self.values is None or len(often) > self.limit // 2:
+        lengths = np.diff(self.starts)[often]
+        if self.values is None or len(often) > self.limit // 2 or lengths.sum() > self.room / 2:
             return self.clear()
         keys = list(self.places)
-        lengths = np.diff(self.starts)[often]
         self.values = self.values[gather(self.starts[often], lengths)]
         self.starts = np.append(0, np.cumsum(lengths))
         self.places = {keys[i]: place for place, i in enumerate(often.tolist())}
@@ -61,7 +61,7 @@ class Memo:
     def __call__(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each word's numbers start, how many it has, and the array that holds them."""
         keys = distinct.to_pylist()
-        if len(self.places) + len(keys) > self.limit:
+        if len(self.places) + len(keys) > self.limit or self.starts[-1] > self.room:
             self.shrink()
         new = [k for k in keys if k not in self.places]
         if new or self.values is None:

@@ -25,7 +25,9 @@ SCHEMA = "doc_id long, ids array<int>, n_pieces long, lossless boolean"
 #: The sign that stands for a space in piece files.
 SPACE = "▁"
 #: Slices are smaller than elsewhere: a text has several times more pieces than words.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: Edges of lattices that a worker remembers, about, whatever the number and length of its words.
+EDGES = 4_000_000
 
 EDGE = np.dtype([("below", np.float32), ("piece", np.int32), ("next", np.int32)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -73,7 +75,7 @@ class PieceSampler:
             hashes = self._window_hashes(data, length)[::length]
             order = np.argsort(hashes)
             self.tables[length] = hashes[order], np.array(ids, dtype=np.int32)[order]
-        self.memo = Memo(self.lattices, limit=400_000)
+        self.memo = Memo(self.lattices, limit=400_000, room=EDGES)
 
     @staticmethod
     def _window_hashes(data: np.ndarray, length: int) -> np.ndarray:
