@@ -258,6 +258,18 @@ def test_changes_are_found_on_gathered_blocks(spark):
     assert "LeftSemi" not in plan  # no landed row is shuffled to tell which geographies changed
 
 
+def test_both_versions_are_made_where_the_blocks_lie(spark):
+    """Repeated and missing ids of the spine, and geographies that only landed later or hold no number, change nothing else."""
+    early, late = dt.datetime(2024, 12, 12, 9), dt.datetime(2025, 2, 1, 9)
+    rows = [("G", "a-b22003.dat", 1, "100", None, early), ("G", "a-b22003.dat", 2, "25", None, early), ("G", "a-b22003.dat", 1, "100", None, late)]
+    rows += [(g, "a-b22003.dat", k, v, None, late) for g, v in (("new", "8"), ("text", "n/a"), ("outside", "8"), (None, "8")) for k in (1, 2)]
+    spine = spark.createDataFrame([("G",), ("G",), ("new",), ("text",), ("none",), (None,)], "geo_id string")
+    changes = C.profile_changes(spark.createDataFrame(rows, L.CELL_SCHEMA), spine, early, measures_in_group("income"), ())
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the blocks, and the spine to them
+    assert sorted(tuple(r) for r in changes.collect()) == [("G", "snap_recipients_rate", 0.25, None), ("new", "snap_recipients_rate", None, 1.0)]
+
+
 def test_cells_are_shuffled_once_as_blocks(spark):
     """Cells that lie apart, repeated ones and lines of several spans make the same blocks."""
     late = dt.datetime(2025, 2, 1, 9)

profile_changes_since: make both versions where a geography's blocks lie

Symptom: comparing the profile before and after a cutoff shuffled far more data than it read, and tasks held wide rows that spill to disk when memory is short.
Evidence: the version was written into geo_id, so the blocks lost their partitioning. They were shuffled again, then as wide rows, then once more to pair the versions: 344 MB over 0.09 GB of input, with 245 MB of execution memory in the largest task.
Fix: the version is a column of its own beside geo_id. Blocks are shuffled once by geography, in parts that grow in number with the landed rows, and everything up to the comparison happens there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3664 -> 2535 s, shuffle 3.86 -> 0.66 GB, spill 1.91 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 60 -> 100 s, peak JVM execution memory of a task 1762 -> 1249 MB; at 6 GB of input CPU 21265 -> 13082 s, shuffle 26.84 -> 4.38 GB, spill 15.11 -> 0.00 GB, read 4.42 -> 4.43 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 2382 -> 470 MB; with hot keys, at 1 GB of input CPU 4118 -> 2227 s, shuffle 3.86 -> 0.66 GB, spill 1.91 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 67 -> 86 s, peak JVM execution memory of a task 1762 -> 1249 MB.

@@ -151,7 +151,9 @@ def current_by_geography(cells: DataFrame, needed: Mapping[str, Sequence[int]])
     return current.groupBy("geo_id").agg(F.collect_list(F.struct("span", "present", "value", "margin")).alias("blocks"))
 
 
-def cell_matrix(cells: DataFrame, needed: Mapping[str, Sequence[int]], change: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def cell_matrix(
+    cells: DataFrame, needed: Mapping[str, Sequence[int]], change: Callable[[DataFrame], DataFrame] | None = None, keys: Sequence[str] = ("geo_id",)
+) -> DataFrame:
     """Wide matrix of current estimates: ``geo_id`` plus one column per cell.
 
     A cell is the value of its line in the latest block of its table for that
@@ -159,15 +161,17 @@ def cell_matrix(cells: DataFrame, needed: Mapping[str, Sequence[int]], change: C
     or the text is not a number. Missing-value codes stay as numbers.
 
     ``change`` may alter the landed blocks, by their ``geo_id`` and ``landed_at``,
-    before the latest ones are found.
+    before the latest ones are found. It may add columns that tell versions of a
+    geography apart; named in ``keys`` after ``geo_id``, they give each version a row,
+    made where the blocks of the geography lie already.
     """
     blocks = requested_blocks(cells, needed)
-    current = _current(change(blocks) if change else blocks, ["geo_id", "table_id"])
+    current = _current(change(blocks) if change else blocks, [*keys, "table_id"])
     # Only one row keeps a cell.
-    kept = current.select("geo_id", "span", F.expr(f"transform(value, (v, k) -> CASE WHEN {_has('k')} THEN v END)").alias("value"))
+    kept = current.select(*keys, "span", F.expr(f"transform(value, (v, k) -> CASE WHEN {_has('k')} THEN v END)").alias("value"))
     places = cell_places(needed)
     columns = [(cell_column(t, ln), *divmod(places[t, ln], WIDTH)) for t, lines in needed.items() for ln in lines]
-    return kept.groupBy("geo_id").agg(*(F.max(F.when(F.col("span") == span, F.get("value", F.lit(slot)))).alias(name) for name, span, slot in columns))
+    return kept.groupBy(*keys).agg(*(F.max(F.when(F.col("span") == span, F.get("value", F.lit(slot)))).alias(name) for name, span, slot in columns))
 
 
 def typed_cells(cells: DataFrame) -> DataFrame:

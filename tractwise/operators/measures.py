@@ -73,9 +73,9 @@ def measure_column(spec: MeasureSpec) -> Column:
     return F.expr(measure_sql(spec)).alias(spec.name)
 
 
-def derive_measures(matrix: DataFrame, specs: Sequence[MeasureSpec], key: str = "geo_id") -> DataFrame:
-    """``key`` plus one column per measure, in staged projections."""
-    k = q(key)
+def derive_measures(matrix: DataFrame, specs: Sequence[MeasureSpec], keys: Sequence[str] = ("geo_id",)) -> DataFrame:
+    """``keys`` plus one column per measure, in staged projections."""
+    k = [q(key) for key in keys]
     # Summands of every cell that takes part in a multi-cell sum, computed once.
     summed: dict[str, tuple[str, int]] = {}
     for s in specs:
@@ -90,7 +90,7 @@ def derive_measures(matrix: DataFrame, specs: Sequence[MeasureSpec], key: str =
     ]
     matrix = matrix.selectExpr("*", *summands)
 
-    ops: list[str] = [k]
+    ops: list[str] = [*k]
     for i, s in enumerate(specs):
         if s.form in ("raw", "clean"):
             ops.append(f"CAST({_value_sql(s)} AS DOUBLE) AS `_v{i}`")
@@ -99,7 +99,7 @@ def derive_measures(matrix: DataFrame, specs: Sequence[MeasureSpec], key: str =
             ops += [f"CAST({n} AS DOUBLE) AS `_n{i}`", f"CAST({d} AS DOUBLE) AS `_d{i}`"]
     stage = matrix.selectExpr(*ops)
 
-    ratios: list[str] = [k]
+    ratios: list[str] = [*k]
     for i, s in enumerate(specs):
         if s.form in ("raw", "clean"):
             ratios.append(f"`_v{i}`")
@@ -107,7 +107,7 @@ def derive_measures(matrix: DataFrame, specs: Sequence[MeasureSpec], key: str =
             ratios.append(f"{mv.ratio(f'`_n{i}`', f'`_d{i}`')} AS `_r{i}`")
     stage = stage.selectExpr(*ratios)
 
-    final: list[str] = [k]
+    final: list[str] = [*k]
     for i, s in enumerate(specs):
         if s.form in ("raw", "clean"):
             final.append(f"`_v{i}` AS {q(s.name)}")

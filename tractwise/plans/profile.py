@@ -43,10 +43,12 @@ from tractwise.sinks.tables import write_snapshot
 from tractwise.sources.tables import read_table
 
 
-def measures_frame(cells: DataFrame, specs: Sequence[MeasureSpec], change: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """``geo_id`` plus the measures, for every geography that has any cell."""
-    matrix = cell_matrix(cells, required_cells(specs), change)
-    return derive_measures(matrix, specs)
+def measures_frame(
+    cells: DataFrame, specs: Sequence[MeasureSpec], change: Callable[[DataFrame], DataFrame] | None = None, keys: Sequence[str] = ("geo_id",)
+) -> DataFrame:
+    """``keys`` plus the measures, for every geography that has any cell."""
+    matrix = cell_matrix(cells, required_cells(specs), change, keys)
+    return derive_measures(matrix, specs, keys)
 
 
 def resolve_measures(
@@ -72,24 +74,26 @@ def profile(
     keep_measures: bool = True,
     spine_columns: Sequence[str] = ("geo_id",),
     change: Callable[[DataFrame], DataFrame] | None = None,
+    versions: Sequence[str] = (),
 ) -> DataFrame:
     """Spine columns, then measures (optional), then scores; one row per spine row.
 
     Scores may use measures outside ``measure_specs``; those are computed from
     the built-in catalog and dropped from the output. ``change`` may alter the landed
-    blocks first (:func:`tractwise.operators.cells.cell_matrix`).
+    blocks first (:func:`tractwise.operators.cells.cell_matrix`). Where it adds the columns
+    ``versions``, they follow the spine columns, and a spine row has a row for each version.
     """
     measure_specs = list(measure_specs)
     by_name = {m.name: m for m in measure_specs}
     extra = [m for m in resolve_measures(score_specs, measure_specs) if m.name not in by_name]
     all_specs = measure_specs + extra
-    values = measures_frame(cells, all_specs, change)
+    values = measures_frame(cells, all_specs, change, ("geo_id", *versions))
     if score_specs:
         values = derive_scores(values, score_specs)
     out_cols = ([m.name for m in measure_specs] if keep_measures else []) + [s.name for s in score_specs]
-    values = values.select("geo_id", *out_cols)
+    values = values.select("geo_id", *versions, *out_cols)
     spine = geographies.select(*spine_columns)
-    return spine.join(values, "geo_id", "left").select(*spine_columns, *out_cols)
+    return spine.join(values, "geo_id", "left").select(*spine_columns, *versions, *out_cols)
 
 
 def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
