@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tractwise.catalog.measures import MEASURES
@@ -270,6 +271,21 @@ def test_both_versions_are_made_where_the_blocks_lie(spark):
     assert sorted(tuple(r) for r in changes.collect()) == [("G", "snap_recipients_rate", 0.25, None), ("new", "snap_recipients_rate", None, 1.0)]
 
 
+def test_all_measures_of_a_geography_are_listed_in_one_pass(spark):
+    """Each spine row has every measure, also repeated, missing and empty ones."""
+    late = dt.datetime(2025, 2, 1, 9)
+    cells = spark.createDataFrame([(g, "a-b22003.dat", k, v, None, late) for g in ("G", "outside", None) for k, v in ((1, "100"), (2, "25"))], L.CELL_SCHEMA)
+    spine = spark.createDataFrame([("G",), ("G",), ("none",), (None,)], "geo_id string")
+    specs = C.measure_specs_from_rows([("snap rate", "B22003", "rate", (2,), (1,)), ("households", "B22003", "raw", (1,), ())])
+    found = C.evaluate_measures(cells, spine, specs)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.dtypes == [("geo_id", "string"), ("measure_name", "string"), ("value", "double")]
+    own = [("snap rate", 0.25), ("households", 100.0)]
+    assert sorted(map(str, found.collect())) == sorted(
+        str(Row(geo_id=g, measure_name=n, value=v if g == "G" else None)) for g in ("G", "G", "none", None) for n, v in own
+    )
+
+
 def test_cells_are_shuffled_once_as_blocks(spark):
     """Cells that lie apart, repeated ones and lines of several spans make the same blocks."""
     late = dt.datetime(2025, 2, 1, 9)
