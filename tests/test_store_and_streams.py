@@ -286,6 +286,19 @@ def test_all_measures_of_a_geography_are_listed_in_one_pass(spark):
     )
 
 
+def test_tables_are_told_once_for_each_file(spark, monkeypatch):
+    """The table is worked out from counted file names, not for every landed row."""
+    late = dt.datetime(2025, 2, 1, 9)
+    rows = [("G", name, 1, "7", None, late) for name in ("a-b01003.dat", "a-b22003.dat", None)]
+    cells, plans = spark.createDataFrame(rows, L.CELL_SCHEMA), []
+    collect = type(cells).collect
+    monkeypatch.setattr(type(cells), "collect", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or collect(df))
+    blocks = cell_operators.requested_blocks(cells, {"B01003": [1]})
+    below = plans[0][plans[0].index("Aggregate") :].partition("\n")[2]
+    assert below and "substring_index" not in below
+    assert [(r.geo_id, r.table_id, r.value) for r in blocks.collect()] == [("G", "B01003", [7.0])]
+
+
 def test_cells_are_shuffled_once_as_blocks(spark):
     """Cells that lie apart, repeated ones and lines of several spans make the same blocks."""
     late = dt.datetime(2025, 2, 1, 9)

significant_measure_changes: work out the table once for each landed file

Symptom: before reading any value, the job spent a sixth of its CPU time on finding which files hold the tables it needs.
Evidence: the stage that counts the rows of each file used 24 CPU seconds over 31.3 million landed rows. Spark moved the filter by table below the count, so every row's file name was taken apart.
Fix: the few counted names are filtered after they are collected, so the filter cannot move. All jobs that compute measures or scores from landed cells share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2661 -> 1885 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 14707 -> 11170 s, shuffle 11.40 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 7.65 -> 7.65 GB, longest task 38 -> 47 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2766 -> 2272 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -129,7 +129,9 @@ def requested_blocks(cells: DataFrame, needed: Mapping[str, Sequence[int]], marg
     if key in cells.columns:
         landed = cells.where(F.col(key).isin(*tables)).count()
     else:
-        key, names = "src_file_name", with_table_id(cells.groupBy("src_file_name").agg(F.count(F.lit(1)).alias("n"))).where(F.col("table_id").isin(*tables)).collect()
+        # A filter by table would be moved below the count, where every landed row's name is taken apart.
+        key, names = "src_file_name", with_table_id(cells.groupBy("src_file_name").agg(F.count(F.lit(1)).alias("n"))).collect()
+        names = [r for r in names if r["table_id"] in tables]
         wanted, landed = [(r["src_file_name"], *tables[r["table_id"]]) for r in names], sum(r["n"] for r in names)
     files = spark.createDataFrame(wanted, "_key string, _table string, places array<int>, first int")
     number = F.col if dict(cells.dtypes)["estimate"] == "double" else parse_number
